@@ -98,3 +98,14 @@ def global_row_number(df: DataFrame, order_cols: list, name: str = "seq") -> Dat
     out = with_part.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
     return out.withColumn(name, (F.col("_off") + F.col("_pos") + 1).cast("long")) \
               .drop("_mid", "_pid", "_pos", "_off")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used at stage boundaries of long jobs: it cuts the lineage (a lost executor
+    re-reads the checkpoint instead of recomputing every earlier stage) and
+    keeps query plans small.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -106,3 +106,16 @@ TAGGING_CASES = [
     ('"<illumi>"', ['"<illumi>"']),
     ('\t\t"illu" N Abs Sg', ['\t\t"illu" N Abs Sg']),
 ]
+
+# Hand-traced glossing cases: (input, expected output, language, trace, with lexeme 6).
+GLOSSING_CASES = [
+    ('\t"illu" N Lok Sg', '\t"house" Sem/build iN <tr> N Lok Sg', "eng", False, False),
+    ('\t"illu" Sem/inst Sem/H N Lok Sg', '\t"institution" Sem/inst iN <tr> N Lok Sg', "eng", False, False),
+    ('\t"illu" Sem/H N Lok Sg', '\t"illu" Sem/H N Lok Sg', "eng", False, False),
+    ('\t"illu" QAR Der/nv Gram/IV V Ind 1Sg',
+     '\t"house" Sem/build iN <tr> "have" Sem/have iV <tr> V Ind 1Sg', "eng", False, False),
+    ('\t"illu" QAR Der/nv Gram/IV V Ind 1Sg', '\t"reside" iV <tr> V Ind 1Sg', "eng", False, True),
+    ('\t"illu" N Lok Sg', '\t"hus" iN TR-LEX:1:201 <tr> N Lok Sg', "dan", True, False),
+    ('\t"illu" Prefix/TA N Abs Sg', '\t"house" Prefix/TA Sem/build iN <tr> N Abs Sg', "eng", False, False),
+    ('\t"illu" <tr-done> N Abs Sg', '\t"illu" <tr-done> N Abs Sg', "eng", False, False),
+]
