@@ -53,7 +53,7 @@ def segment_senses(spans: DataFrame, tag_map: DataFrame, config=C.DEFAULT_CONFIG
     literal removal pattern for the chosen tags (null when none applies).
     """
     skip_pair, skip_one = _skip_patterns(config.skippable_sem_tags)
-    texts = spans.select(F.element_at("origs", F.col("last") + 1).alias("seg_text")).distinct()
+    texts = spans.select("seg_text").distinct()
     rules = [("p", SEM_PAIR, 2), ("o", SEM_ONE, 1), ("q", skip_pair, 2), ("r", skip_one, 1)]
     for name, pattern, groups in rules:
         hit = F.col("seg_text").rlike(pattern)
@@ -89,8 +89,7 @@ def gloss_candidates(spans: DataFrame, tag_map: DataFrame, config=C.DEFAULT_CONF
     key, or ''), rank and key (with the chosen sense tags removed).
     """
     senses = segment_senses(spans, tag_map, config)
-    with_sense = spans.withColumn("seg_text", F.element_at("origs", F.col("last") + 1)) \
-        .join(senses, "seg_text", "left")
+    with_sense = spans.join(senses, "seg_text", "left")
     with_cands = CO.candidate_list(with_sense, "gloss")
     pat = F.col("sense_pattern")
     with_cands = with_cands.withColumn("candidates", F.when(
@@ -264,9 +263,10 @@ def render_glossed(readings: DataFrame, cover: DataFrame) -> DataFrame:
 def annotate_readings(readings: DataFrame, lex: Lexicon, index: DataFrame, tag_map: DataFrame,
                       lang: str = "eng", trace: bool = False, config=C.DEFAULT_CONFIG) -> DataFrame:
     """Glossed text of distinct readings: (body, hybrid, glossed, n_translated)."""
-    spans = CO.morpheme_spans(readings, "gloss")
+    lookup = materialize(gloss_lookup(index, lex))
+    spans = CO.morpheme_spans(readings, "gloss", CO.max_key_length(lookup))
     cands = gloss_candidates(spans, tag_map, config)
-    sources = match_gloss_sources(cands, gloss_lookup(index, lex))
+    sources = match_gloss_sources(cands, lookup)
     best = span_gloss_text(best_translation(sources, lex, translation_targets(lex, tag_map, lang)), trace)
     cover = greedy_cover(best, readings)
     out = render_glossed(readings, cover)
