@@ -19,7 +19,7 @@ from lexiflow.functions.text import rx, strip_ws
 from lexiflow.operators import corpus as CO
 from lexiflow.operators.lexicon import analysis_index, semantic_tag_map
 from lexiflow.operators.skew import join_split_hot
-from lexiflow.session import checked_broadcast, materialize
+from lexiflow.session import checked_broadcast, lookup_join, materialize
 from lexiflow.sources.lexicon import Lexicon
 
 SPAN = CO.SPAN_KEY
@@ -143,7 +143,7 @@ def match_gloss_sources(cands: DataFrame, lookup: DataFrame) -> DataFrame:
 
     Returns span columns, s1, s2, prefix, rank, level, sub, key and lex_id.
     """
-    hits = relaxation_probes(cands).join(lookup, "key")
+    hits = lookup_join(relaxation_probes(cands), lookup, "key")
     w = Window.partitionBy(*SPAN, "rank")
     first = F.min(F.struct("level", "sub")).over(w)
     return hits.withColumn("_first", first) \
@@ -264,7 +264,7 @@ def annotate_readings(readings: DataFrame, lex: Lexicon, index: DataFrame, tag_m
                       lang: str = "eng", trace: bool = False, config=C.DEFAULT_CONFIG) -> DataFrame:
     """Glossed text of distinct readings: (body, hybrid, glossed, n_translated)."""
     lookup = materialize(gloss_lookup(index, lex))
-    spans = CO.morpheme_spans(readings, "gloss", CO.max_key_length(lookup))
+    spans = CO.probe_spans(readings, "gloss", lookup)
     cands = gloss_candidates(spans, tag_map, config)
     sources = match_gloss_sources(cands, lookup)
     best = span_gloss_text(best_translation(sources, lex, translation_targets(lex, tag_map, lang)), trace)

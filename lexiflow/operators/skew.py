@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexiflow.session import lookup_join
+
 DEFAULT_MAX_HOT_KEYS = 1000
 
 
@@ -39,5 +41,5 @@ def join_split_hot(big: DataFrame, lookup: DataFrame, keys: list[str], how: str
     is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
     hot_part = marked.filter(is_hot).drop("_hot").join(hot_lookup, keys, how)
-    cold_part = marked.filter(~is_hot).drop("_hot").join(lookup, keys, how)
+    cold_part = lookup_join(marked.filter(~is_hot).drop("_hot"), lookup, keys, how)
     return hot_part.unionByName(cold_part)

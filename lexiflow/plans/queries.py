@@ -192,7 +192,7 @@ def _tag_parts(spark, base_dir):
     lex = _lex(spark, base_dir)
     readings = _readings(spark, base_dir, "tag")
     lookup = materialize(TG.tagging_lookup(LX.analysis_index(lex.lexemes), lex))
-    cands = CO.candidate_keys(CO.morpheme_spans(readings, "tag", CO.max_key_length(lookup)), "tag")
+    cands = CO.candidate_keys(CO.probe_spans(readings, "tag", lookup), "tag")
     return lex, readings, cands, lookup
 
 
@@ -237,7 +237,7 @@ def _gloss_parts(spark, base_dir):
     tag_map = materialize(LX.semantic_tag_map(lex.semantic_classes))
     readings = _readings(spark, base_dir, "gloss")
     lookup = materialize(GL.gloss_lookup(LX.analysis_index(lex.lexemes), lex))
-    spans = CO.morpheme_spans(readings, "gloss", CO.max_key_length(lookup))
+    spans = CO.probe_spans(readings, "gloss", lookup)
     cands = materialize(GL.gloss_candidates(spans, tag_map))
     return lex, tag_map, readings, cands, lookup
 
