@@ -285,7 +285,9 @@ def gloss_lines(lines: DataFrame, lex: Lexicon, lang: str = "eng", trace: bool =
     """
     index = materialize(index if index is not None else analysis_index(lex.lexemes))
     tag_map = materialize(tag_map if tag_map is not None else semantic_tag_map(lex.semantic_classes))
-    seg = CO.segment_lines(lines, "gloss")
+    # segmented lines feed both the distinct readings and the join back, so they are
+    # written once instead of re-parsed by each of the three reads of the split join
+    seg = materialize(CO.segment_lines(lines, "gloss"))
     readings = materialize(CO.distinct_readings(seg))
     glossed = materialize(annotate_readings(readings, lex, index, tag_map, lang, trace, config))
     joined = join_split_hot(seg, glossed, READING)

@@ -170,7 +170,8 @@ def corpus_annotation_job(lines: DataFrame, lex: Lexicon, out_path: str, steps:
 
 def tag_coverage_by_document(lines: DataFrame, lex: Lexicon) -> DataFrame:
     """Per document: readings, readings the tagger labelled, readings left without a sense."""
-    tagged = TG.tag_lines(CO.distinct_lines(lines), lex, with_status=True).filter("eligible & variant = 0")
+    tagged = TG.tag_lines(CO.distinct_lines(lines), lex, with_status=True) \
+        .filter(F.col("eligible") & (F.col("variant") == 0))
     return tagged.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.sum(F.when(F.col("labelled"), 1).otherwise(0)).cast("long").alias("n_tagged"),
