@@ -123,6 +123,9 @@ def relaxation_probes(cands: DataFrame) -> DataFrame:
             new = F.lit(f" {num}{sgpl}")
             variants += [F.replace(k3, F.lit(" Sg"), new), F.replace(k3, F.lit(" Pl"), new),
                          F.replace(k3, F.lit(f" {num}Sg"), new), F.replace(k3, F.lit(f" {num}Pl"), new)]
+    # a key repeated later in the list can never be the first hit, so each
+    # distinct variant is probed once, numbered by its first position
+    df = df.withColumn("_v3", F.array(*variants))
     empty = F.array().cast("array<struct<level:int,sub:int,key:string>>")
 
     def probe(level, sub, key):
@@ -131,7 +134,9 @@ def relaxation_probes(cands: DataFrame) -> DataFrame:
         F.array(probe(0, 0, k0)),
         F.when(~k0.startswith('"'), F.array(probe(1, 0, F.col("_k1")))).otherwise(empty),
         F.when(F.col("prefix") != "", F.array(probe(2, 0, k2))).otherwise(empty),
-        F.when(k3.isNotNull(), F.array(*[probe(3, i, v) for i, v in enumerate(variants)])).otherwise(empty),
+        F.when(k3.isNotNull(), F.transform(F.array_distinct(F.col("_v3")), lambda v: F.struct(
+            F.lit(3).alias("level"), (F.array_position(F.col("_v3"), v) - 1).cast("int").alias("sub"),
+            v.alias("key")))).otherwise(empty),
     )
     out = df.select(*SPAN, "s1", "s2", "prefix", "rank", F.explode(probes).alias("p"))
     return out.select(*SPAN, "s1", "s2", "prefix", "rank", F.col("p.level").alias("level"),
