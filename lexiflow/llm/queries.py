@@ -5,10 +5,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.llm.language import predict_language, train_language_model
+from lexiflow.llm.mixing import cyclic_weights, mix_sources
+from lexiflow.llm.packing import pack_documents
 from lexiflow.llm.quality import score_quality, train_quality_rules
 from lexiflow.llm.simhash import simhash_components
 
@@ -42,3 +46,19 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: three-word runs, at most 3 differing bits."""
     return simhash_components(_table(spark, base_dir, "documents"), width=3, radius=3)
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words every document brings to a mixture of sources weighed 1, 2, 3 in turn, at most three times each."""
+    docs = _table(spark, base_dir, "documents")
+    mixed, _ = mix_sources(docs, cyclic_weights(docs))
+    return mixed
+
+
+def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as pieces of sequences of at most 2048 tokens, each document ended by id 1.
+
+    ``tokenizer_dir`` holds the tokenizer's definition; it defaults to the environment's ``TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return pack_documents(_table(spark, base_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), end_id=1)
