@@ -28,13 +28,13 @@ def best_pattern(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tupl
     return best[capacity], counts
 
 
-def plan_patterns(demand: dict[int, int], capacity: int, gap: float = 0.001, max_columns: int = 1500) -> list[Pattern]:
+def plan_patterns(demand: dict[int, int], capacity: int, gap: float = 0.002, max_columns: int = 1500) -> list[Pattern]:
     """Patterns (pieces by length, how many sequences use it) that hold exactly ``demand``.
 
     Column generation on the linear program that needs the fewest sequences: the dual
     prices of the lengths go to a knapsack, whose best pattern enters the basis. It ends when
-    no pattern is worth more than a sequence, or when at most the share ``gap`` could still be
-    saved, by the prices or by the room that all pieces fill. Whole uses of the patterns are kept. What rounding leaves,
+    no pattern is worth more than a sequence, or when at most one sequence or the share ``gap`` could
+    still be saved, by the prices or by the room that all pieces fill. Whole uses of the patterns are kept. What rounding leaves,
     less than one sequence a length, is packed greedily, longest pieces first.
     """
     lengths = np.array(sorted(k for k, n in demand.items() if n > 0), dtype=np.int64)
@@ -45,7 +45,7 @@ def plan_patterns(demand: dict[int, int], capacity: int, gap: float = 0.001, max
     inverse, used = np.diag(1 / np.diag(columns)), wanted / np.diag(columns)
     least = wanted @ lengths / capacity
     for _ in range(max_columns):
-        if used.sum() * (1 - gap) <= least:
+        if used.sum() <= max(least + 1, least / (1 - gap)):
             break
         worth, entering = best_pattern(lengths, np.maximum(inverse.sum(axis=0), 0), capacity)
         if worth <= 1 + 1e-9 or 1 - 1 / worth < gap:

@@ -73,7 +73,7 @@ def pattern_slots(demand: dict[int, int], capacity: int) -> list[tuple[int, int,
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text",
-                   capacity: int = 2048, grain: int = 256) -> DataFrame:
+                   capacity: int = 2048, grain: int = 128) -> DataFrame:
     """Pack whole documents into sequences of at most ``capacity`` tokens with hardly any padding.
 
     ``tokenizer`` is the path of a tokenizer's JSON definition; ``end_id`` follows each

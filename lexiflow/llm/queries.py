@@ -10,11 +10,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiflow.llm.embedding_links import embedding_components
 from lexiflow.llm.language import predict_language, train_language_model
+from lexiflow.llm.license_scan import find_licenses
 from lexiflow.llm.mixing import cyclic_weights, mix_sources
+from lexiflow.llm.order_minhash import edit_sensitivity
 from lexiflow.llm.packing import pack_documents
 from lexiflow.llm.quality import score_quality, train_quality_rules
 from lexiflow.llm.simhash import simhash_components
+from lexiflow.llm.url_filter import filter_urls
+from lexiflow.llm.warc import archive_pages
+from lexiflow.session import work_dir
+
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -62,3 +76,31 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return pack_documents(_table(spark, base_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), end_id=1)
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive all pages as WARC records and list what the archives hold; repeated payloads are revisits."""
+    archives = work_dir(spark, "archives")
+    held = archive_pages(_table(spark, base_dir, "pages"), archives, date="2024-01-01T00:00:00Z")
+    return held.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page by the host and path rules of ``URL_RULES``."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return filter_urls(_table(spark, base_dir, "pages"), rules)
+
+
+def embedding_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and groups of vectors with the same label and a cosine of at least 0.98."""
+    return embedding_components(_table(spark, base_dir, "embeddings"), least=0.98)
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Edit-sensitive fingerprint of every document and of a copy with its last quarter replaced."""
+    return edit_sensitivity(_table(spark, base_dir, "documents"))
+
+
+def licensed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its place and how much of the notice is there."""
+    return find_licenses(_table(spark, base_dir, "documents"))
