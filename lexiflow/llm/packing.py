@@ -35,7 +35,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, placed = encoder(definition.value).encode, Counter()
+        encode, placed = encoder(definition.value), Counter()
         part = TaskContext.get().partitionId()
         for batch in batches:
             rows = []
