@@ -91,12 +91,13 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     power of two. Without any labelled text the model knows no language and rejects all.
     """
 
-    @F.pandas_udf("bucket array<int>, hits array<int>")
+    @F.pandas_udf("bucket binary, share binary")
     def histogram(texts: pd.Series) -> pd.DataFrame:
         found = [subword_counts(t, buckets) if t else None for t in texts]
         at = [None if c is None else np.flatnonzero(c).astype(np.int32) for c in found]
-        hits = [None if c is None else np.minimum(c[a], 2**31 - 1).astype(np.int32) for c, a in zip(found, at, strict=True)]
-        return pd.DataFrame({"bucket": at, "hits": hits})
+        shares = [None if c is None else (c[a] / c.sum()).astype(np.float32) for c, a in zip(found, at, strict=True)]
+        return pd.DataFrame({"bucket": [a if a is None else a.tobytes() for a in at],
+                             "share": [s if s is None else s.tobytes() for s in shares]})
 
     known = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     chosen = sample_per_class(known, "lang", "key", per_language, max_languages, seed)
@@ -106,7 +107,8 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     target = np.searchsorted(languages, rows["lang"]) if languages else np.zeros(0, dtype=int)
     rng = np.random.default_rng(seed)
     held_out = rng.random(len(rows)) < 0.2
-    features = [(np.asarray(at), np.asarray(hits)) for at, hits in zip(rows["bucket"], rows["hits"], strict=True)]
+    features = [(np.frombuffer(at, np.int32), np.frombuffer(share, np.float32))
+                for at, share in zip(rows["bucket"], rows["share"], strict=True)]
     embeddings = rng.normal(0, 1, (buckets, dimensions)).astype(np.float32)
     softmax, bias = np.zeros((dimensions, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     squares = [np.full_like(x, 1e-6) for x in (embeddings, softmax, bias)]
@@ -138,8 +140,8 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
 
 def _dense(features: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> np.ndarray:
     x = np.zeros((len(features), buckets), dtype=np.float32)
-    for row, (at, hits) in zip(x, features, strict=True):
-        row[at] = hits / hits.sum()
+    for row, (at, share) in zip(x, features, strict=True):
+        row[at] = share
     return x
 
 
