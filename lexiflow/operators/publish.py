@@ -121,9 +121,9 @@ def shard_by_initial(entries: DataFrame, path: str, meta: ExportMeta | None = No
     pos = shard_positions(entries)
     with_shard = entries.join(pos.select("id", "shard", "pos"), "id")
     with_shard.repartitionByRange("shard", "seq").sortWithinPartitions("shard", "seq") \
-        .write.mode("overwrite").partitionBy("shard").option("ignoreNullFields", "false").json(path)
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("shard").option("ignoreNullFields", "false").json(path)
     if meta is not None:
         meta_rows = pos.select("shard").distinct().select(
             "shard", *[F.lit(v).alias(k) for k, v in meta.as_dict().items()])
-        meta_rows.write.mode("overwrite").partitionBy("shard").json(os.path.join(path, "_meta"))
+        meta_rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("shard").json(os.path.join(path, "_meta"))
     return pos

@@ -26,8 +26,15 @@ CATALOG_KEYS = {"word_classes": "code", "semantic_classes": "code", "valence_fra
 # ---------------------------------------------------------------------------
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Add ``v`` (the parsed body, null when not valid JSON) and ``kind`` (its JSON type)."""
-    return records.withColumn("v", F.try_parse_json("body")).withColumn("kind", F.schema_of_variant("v"))
+    """Add ``v`` (the parsed body, null when not valid JSON) and ``kind`` (its JSON type).
+
+    The parser ignores what follows a complete value. Each body is therefore parsed as the first
+    of two items of an array: with anything but white space behind it, the items are not two.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]")))
+    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 2
+    return records.withColumn("v", F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))) \
+        .withColumn("kind", F.schema_of_variant("v"))
 
 
 def field(v: Column, name: str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiflow.session import lookup_join
+from lexiflow.session import lookup_join, materialize
 
 DEFAULT_MAX_HOT_KEYS = 1000
 
@@ -21,10 +21,11 @@ def hot_keys(big: DataFrame, keys: list[str], max_hot: int = DEFAULT_MAX_HOT_KEY
     """The ``max_hot`` most frequent keys of ``big`` that occur more than once.
 
     The count per key is a partial (map-side combined) aggregate and the
-    result has at most ``max_hot`` rows, so it can always be broadcast.
+    result has at most ``max_hot`` rows, so it can always be broadcast. Keys
+    of equal count are taken in key order, so every run picks the same ones.
     """
     counts = big.filter(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.filter(F.col("_n") > 1).orderBy(F.col("_n").desc()).limit(max_hot).select(*keys)
+    return counts.filter(F.col("_n") > 1).orderBy(F.col("_n").desc(), *keys).limit(max_hot).select(*keys)
 
 
 def join_split_hot(big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left",
@@ -33,13 +34,14 @@ def join_split_hot(big: DataFrame, lookup: DataFrame, keys: list[str], how: str
 
     ``lookup`` must have few rows per key. Rows of ``big`` with a hot key meet
     a broadcast of the lookup rows for those keys (at most ``max_hot`` keys);
-    all other rows take an ordinary shuffle join. No row is dropped: the two
-    parts partition ``big`` exactly (null keys go with the cold part).
+    all other rows take an ordinary shuffle join. The hot keys are chosen and
+    stored once, so both sides of the split agree on them. Rows with a null key
+    match nothing and go round the join. ``how`` is ``left`` or ``inner``.
     """
-    hot = F.broadcast(hot_keys(big, keys, max_hot).withColumn("_hot", F.lit(True)))
-    marked = big.join(hot, keys, "left")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    hot = F.broadcast(materialize(hot_keys(big, keys, max_hot)).withColumn("_hot", F.lit(True)))
+    keyed = F.col(keys[0]).isNotNull()
+    marked = big.filter(keyed).join(hot, keys, "left")
     hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
-    hot_part = marked.filter(is_hot).drop("_hot").join(hot_lookup, keys, how)
-    cold_part = lookup_join(marked.filter(~is_hot).drop("_hot"), lookup, keys, how)
-    return hot_part.unionByName(cold_part)
+    hot_part = marked.filter(F.col("_hot").isNotNull()).drop("_hot").join(hot_lookup, keys, how)
+    joined = hot_part.unionByName(lookup_join(marked.filter(F.col("_hot").isNull()).drop("_hot"), lookup, keys, how))
+    return joined.unionByName(big.filter(~keyed), allowMissingColumns=True) if how == "left" else joined

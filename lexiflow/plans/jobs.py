@@ -92,33 +92,39 @@ SOURCE_WARNING_TABLE = {
 }
 
 
-def lexicon_refresh(lex: Lexicon, log: DataFrame, store: str, now: dt.datetime) -> DataFrame:
+def lexicon_refresh(lex: Lexicon, log: DataFrame, store: str, now: dt.datetime,
+                    raw: dict[str, DataFrame] | None = None) -> DataFrame:
     """Audit the loaded lexicon, version it when changed, rebuild the tag map and index.
 
+    ``raw`` holds the tables as stored; change is judged by them, so defaults filled
+    in while loading never look like an edit. Without it the loaded tables count.
     Audit and warning tables are written under ``<store>/audit``. When the
     content differs from the latest version, the tables are versioned and the
     tag map and analysis index are written under ``<store>/index/<version>``;
-    ``<store>/index/current`` is replaced only after both are complete. An
+    ``<store>/index/current`` is replaced and the version logged only after both are
+    complete, so a run that fails is made up for by the next. An
     unchanged lexicon skips the rebuild. Returns per-table counts.
     """
     spark = lex.lexemes.sparkSession
-    tables = lex.tables()
+    tables = raw or lex.tables()
     constraints = materialize(Q.check_constraints(lex))
     warnings = materialize(Q.source_warnings(lex))
     constraints.write.mode("overwrite").parquet(os.path.join(store, "audit", "constraints"))
     warnings.write.mode("overwrite").parquet(os.path.join(store, "audit", "source_warnings"))
     fps = V.table_fingerprint(tables)
     digest = V.combined_digest(fps).first()["digest"]
-    snap = V.snapshot_if_changed(spark, log, tables, digest, now, store)
-    new = [r["version"] for r in snap.filter("is_new").select("version").collect()]
-    new_version = new[0] if new else None
-    if new_version is not None:
-        target = os.path.join(store, "index", new_version)
+
+    def build_index(version: str) -> None:
+        target = os.path.join(store, "index", version)
         LX.semantic_tag_map(lex.semantic_classes).write.mode("overwrite").parquet(os.path.join(target, "tag_map"))
-        LX.analysis_index(lex.lexemes).withColumn("version", F.lit(new_version)) \
+        LX.analysis_index(lex.lexemes).withColumn("version", F.lit(version)) \
             .write.mode("overwrite").parquet(os.path.join(target, "analysis_index"))
-        spark.createDataFrame([(new_version,)], "version string").coalesce(1) \
+        spark.createDataFrame([(version,)], "version string").coalesce(1) \
             .write.mode("overwrite").json(os.path.join(store, "index", "current"))
+
+    snap = V.snapshot_if_changed(spark, log, tables, digest, now, store, build_index)
+    new = [r["version"] for r in snap.filter("is_new").select("version").collect()]
+    new_version = new[0] if new else None
     counts = fps.select("table_name", "n_rows")
     per_severity = constraints.groupBy("table_name").agg(
         F.sum(F.when(F.col("severity") == "error", 1).otherwise(0)).cast("long").alias("n_errors"),

@@ -25,7 +25,7 @@ from lexiflow.operators import versions as V
 from lexiflow.plans import jobs as J
 from lexiflow.plans import reports as R
 from lexiflow.session import materialize, work_dir
-from lexiflow.sources.lexicon import Lexicon, load_lexicon
+from lexiflow.sources.lexicon import Lexicon, load_lexicon, raw_tables
 from lexiflow.streaming import documents as SD
 
 UTC = dt.timezone.utc
@@ -354,7 +354,7 @@ def dictionary_export(spark, base_dir):
 
 
 def table_fingerprint(spark, base_dir):
-    return V.table_fingerprint(_lex(spark, base_dir).tables())
+    return V.table_fingerprint(raw_tables(spark, base_dir))
 
 
 def version_order(spark, base_dir):
@@ -362,13 +362,13 @@ def version_order(spark, base_dir):
 
 
 def snapshot_if_changed(spark, base_dir):
-    lex = _lex(spark, base_dir)
-    digest = V.combined_digest(V.table_fingerprint(lex.tables())).first()["digest"]
+    tables = raw_tables(spark, base_dir)
+    digest = V.combined_digest(V.table_fingerprint(tables)).first()["digest"] if tables else None
     log = spark.read.parquet(_path(base_dir, "snapshot_log"))
-    return V.snapshot_if_changed(spark, log, lex.tables(), digest, RUN_TIME, work_dir(spark, "snapshots"))
+    return V.snapshot_if_changed(spark, log, tables, digest, RUN_TIME, work_dir(spark, "snapshots"))
 
 
 def lexicon_refresh(spark, base_dir):
     lex = _lex(spark, base_dir)
     log = spark.read.parquet(_path(base_dir, "snapshot_log"))
-    return J.lexicon_refresh(lex, log, work_dir(spark, "refresh"), RUN_TIME)
+    return J.lexicon_refresh(lex, log, work_dir(spark, "refresh"), RUN_TIME, raw_tables(spark, base_dir))

@@ -11,6 +11,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -167,6 +168,21 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     return reader.json(location)
 
 
+def raw_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The typed base tables as they are stored, without defaults; empty if ``path`` holds none of them."""
+    found, missing = {}, None
+    for name in TABLES:
+        try:
+            found[name] = read_table(spark, path, name, fmt)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            missing = error
+    if found and missing:
+        raise missing
+    return found
+
+
 def _time_column(load_time) -> Column:
     if load_time is None:
         return F.current_timestamp()
