@@ -27,15 +27,6 @@ READING = CO.READING_KEY
 TRANSITIVITY_TAG = rx(r" Gram/[HIT]V ")
 PREFIX_TAG = rx(r" (Prefix/[TA]A) ")
 
-SEM_PAIR = rx(r"\bi?Sem/(\S+) i?Sem/(\S+)\b")
-SEM_ONE = rx(r"\bi?Sem/(\S+)\b")
-
-
-def _skip_patterns(skippable) -> tuple[str, str]:
-    alt = "(?:" + "|".join(skippable) + ")"
-    return (rx(r"\bi?Sem/" + alt + r" \bi?Sem/(\S+) i?Sem/(\S+)\b"),
-            rx(r"\bi?Sem/" + alt + r" \bi?Sem/(\S+)\b"))
-
 
 def gloss_lookup(index: DataFrame, lex: Lexicon) -> DataFrame:
     """Index keys of lexemes the glosser may use (any class but meta-cat-lib): (key, lex_id)."""
@@ -49,37 +40,33 @@ def segment_senses(spans: DataFrame, tag_map: DataFrame, config=C.DEFAULT_CONFIG
 
     Rules, first that applies and whose tags are all known: the first adjacent
     pair of Sem/ (or iSem/) tags; the first such tag; a pair after a skippable
-    tag; one tag after a skippable tag. Returns ``seg_text``, s1, s2 and the
-    literal removal pattern for the chosen tags (null when none applies).
+    tag; one tag after a skippable tag. Returns ``seg_text``, s1, s2 and ``sense``,
+    the values of the chosen tags; texts to which no rule applies give no row.
     """
-    skip_pair, skip_one = _skip_patterns(config.skippable_sem_tags)
-    texts = spans.select("seg_text").distinct()
-    rules = [("p", SEM_PAIR, 2), ("o", SEM_ONE, 1), ("q", skip_pair, 2), ("r", skip_one, 1)]
-    for name, pattern, groups in rules:
-        hit = F.col("seg_text").rlike(pattern)
-        for g in range(1, groups + 1):
-            texts = texts.withColumn(f"_{name}{g}", F.when(hit, F.regexp_extract("seg_text", pattern, g)))
-    reverse = checked_broadcast(tag_map.filter("is_reverse_choice").select("tag", "code"))
-    for name, _, groups in rules:
-        for g in range(1, groups + 1):
-            col = f"_{name}{g}"
-            texts = texts.join(reverse.withColumnRenamed("tag", col).withColumnRenamed("code", col + "c"),
-                               col, "left")
-
-    def known(name, groups):
-        return F.col(f"_{name}1c").isNotNull() & (F.col(f"_{name}2c").isNotNull() if groups == 2 else F.lit(True))
-
-    unk = F.lit(C.UNKNOWN_CLASS)
-    s1 = s2 = pattern = None
-    for name, _, groups in reversed(rules):
-        this_s1 = F.col(f"_{name}1c")
-        this_s2 = F.col(f"_{name}2c") if groups == 2 else unk
-        this_pat = cg.sem_removal_pattern(F.col(f"_{name}1"), F.col(f"_{name}2") if groups == 2 else None)
-        cond = known(name, groups)
-        s1 = F.when(cond, this_s1).otherwise(s1 if s1 is not None else unk)
-        s2 = F.when(cond, this_s2).otherwise(s2 if s2 is not None else unk)
-        pattern = F.when(cond, this_pat).otherwise(pattern if pattern is not None else F.lit(None).cast("string"))
-    return texts.select("seg_text", s1.alias("s1"), s2.alias("s2"), pattern.alias("sense_pattern"))
+    texts = spans.select("seg_text").distinct().withColumn(
+        "_values", F.transform(cg.tokens(F.col("seg_text")), lambda t: cg.tag_value(t, *cg.SEM_FAMILIES)))
+    values = F.col("_values")
+    places = F.transform(values, lambda value, i: F.struct(
+        value.alias("tag"), F.get(values, i + 1).alias("next"),
+        F.coalesce((i > 0) & F.get(values, i - 1).isin(*config.skippable_sem_tags), F.lit(False)).alias("skipped")))
+    texts = texts.withColumn("_places", F.filter(places, lambda p: p["tag"].isNotNull()))
+
+    def first(test, *names):
+        return F.get(F.transform(F.filter("_places", test), lambda p: F.array(*[p[n] for n in names])), F.lit(0))
+
+    rules = F.array(first(lambda p: p["next"].isNotNull(), "tag", "next"),
+                    first(lambda p: F.lit(True), "tag"),
+                    first(lambda p: p["skipped"] & p["next"].isNotNull(), "tag", "next"),
+                    first(lambda p: p["skipped"], "tag"))
+    options = texts.select("seg_text", F.posexplode(rules).alias("rule", "sense")).filter(F.col("sense").isNotNull())
+    reverse = tag_map.filter("is_reverse_choice")
+    for place in (0, 1):
+        code = checked_broadcast(reverse.select(F.col("tag").alias(f"_t{place}"), F.col("code").alias(f"_c{place}")))
+        options = options.withColumn(f"_t{place}", F.get("sense", F.lit(place))).join(code, f"_t{place}", "left")
+    known = options.filter(F.col("_c0").isNotNull() & ((F.size("sense") == 1) | F.col("_c1").isNotNull()))
+    chosen = known.groupBy("seg_text").agg(F.min_by(F.struct(
+        F.col("_c0").alias("s1"), F.coalesce("_c1", F.lit(C.UNKNOWN_CLASS)).alias("s2"), "sense"), "rule").alias("c"))
+    return chosen.select("seg_text", "c.s1", "c.s2", "c.sense")
 
 
 def gloss_candidates(spans: DataFrame, tag_map: DataFrame, config=C.DEFAULT_CONFIG) -> DataFrame:
@@ -89,11 +76,11 @@ def gloss_candidates(spans: DataFrame, tag_map: DataFrame, config=C.DEFAULT_CONF
     key, or ''), rank and key (with the chosen sense tags removed).
     """
     senses = segment_senses(spans, tag_map, config)
-    with_sense = spans.join(senses, "seg_text", "left")
+    with_sense = spans.join(senses, "seg_text", "left").fillna(C.UNKNOWN_CLASS, ["s1", "s2"])
     with_cands = CO.candidate_list(with_sense, "gloss")
-    pat = F.col("sense_pattern")
+    sense = F.col("sense")
     with_cands = with_cands.withColumn("candidates", F.when(
-        pat.isNotNull(), F.transform("candidates", lambda x: F.regexp_replace(x, pat, ""))).otherwise(
+        sense.isNotNull(), F.transform("candidates", lambda key: cg.drop_sense(key, sense))).otherwise(
         F.col("candidates")))
     with_cands = with_cands.withColumn("prefix", F.regexp_extract("base", PREFIX_TAG, 1))
     return with_cands.select(*SPAN, "n", "s1", "s2", "prefix",
