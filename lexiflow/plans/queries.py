@@ -22,6 +22,7 @@ from lexiflow.operators import publish as PB
 from lexiflow.operators import quality as Q
 from lexiflow.operators import tagging as TG
 from lexiflow.operators import versions as V
+from lexiflow.plans import editorial as E
 from lexiflow.plans import jobs as J
 from lexiflow.plans import reports as R
 from lexiflow.session import materialize, work_dir
@@ -155,6 +156,32 @@ def frequent_untranslated_lemmas(spark, base_dir):
     return R.frequent_untranslated_lemmas(_lines(spark, base_dir), lex, LX.analysis_index(lex.lexemes), "eng")
 
 
+def form_dictionary(spark, base_dir):
+    return E.form_dictionary(_lines(spark, base_dir), _lex(spark, base_dir))
+
+
+def lemma_collocations(spark, base_dir):
+    return E.lemma_collocations(_lines(spark, base_dir))
+
+
+def lemma_coverage_by_source(spark, base_dir):
+    return E.lemma_coverage_by_source(spark.read.parquet(_path(base_dir, "corpus_docs")),
+                                      LX.analysis_index(_lex(spark, base_dir).lexemes))
+
+
+def reverse_dictionary(spark, base_dir):
+    return E.reverse_dictionary(_lex(spark, base_dir))
+
+
+def link_symmetry(spark, base_dir):
+    lex = _lex(spark, base_dir)
+    return E.link_symmetry(lex.lexemes, lex.links, spark.read.parquet(_path(base_dir, "reverse_links")))
+
+
+def check_language_gender(spark, base_dir):
+    return E.check_language_gender(spark.read.parquet(_path(base_dir, "lexemes")))
+
+
 # --- corpus preparation ----------------------------------------------------
 
 def corpus_lines_from_docs(spark, base_dir):
