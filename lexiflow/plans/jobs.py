@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiflow.operators import corpus as CO
@@ -57,7 +57,7 @@ def dictionary_export(lex: Lexicon, path: str, meta: PB.ExportMeta, compress: bo
     """Build entries and catalogues, write datasets, gzip copies and shards, validate, report counts.
 
     The written export is read back and validated before the manifest is
-    written. Returns (unit, n_records, valid): one row per dataset and one
+    written; an invalid export gets none, so readers never take it up. Returns (unit, n_records, valid): one row per dataset and one
     per shard ('shard:<initial>').
     """
     spark = lex.lexemes.sparkSession
@@ -73,15 +73,59 @@ def dictionary_export(lex: Lexicon, path: str, meta: PB.ExportMeta, compress: bo
     valid = bool(verdict["valid"]) if verdict is not None else False
     diagnostics = Q.export_diagnostics(records)
     diagnostics.write.mode("overwrite").parquet(os.path.join(path, "_diagnostics"))
-    if not valid and fail_if_invalid:
+    if valid:
+        PB.write_manifest(spark, path, counts, meta)
+    elif fail_if_invalid:
         raise ExportInvalid(f"export under {path} failed validation")
-    PB.write_manifest(spark, path, counts, meta)
     units = spark.createDataFrame([(name, int(n)) for name, n in counts.items()], "unit string, n_records long")
     shard_units = shard_counts.select(F.concat(F.lit("shard:"), F.col("shard")).alias("unit"),
                                       F.col("n_records").cast("long"))
     return units.unionByName(shard_units).withColumn("valid", F.lit(valid))
 
 
+def validate_and_report(records: DataFrame, path: str) -> DataFrame:
+    """Verdict per export; the fault rows behind it are written to ``path``."""
+    Q.export_diagnostics(records).write.mode("overwrite").parquet(path)
+    return Q.validate_export(records)
+
+
+EXPORT_BLOCK = 10_000
+
+
+def release_exports(records: DataFrame, path: str) -> DataFrame:
+    """Put valid exports live in ascending order: (export_id, valid, n_faults, live_export_id).
+
+    An invalid export is held back and the one before it stays live. Writes the fault rows of the
+    exports held back under ``<path>/held_back``, the records of the export that is live at the end
+    under ``<path>/live`` and, last of all, ``<path>/manifest``. With no valid export only the faults
+    are written.
+    """
+    spark = records.sparkSession
+    verdicts = Q.validate_export(records).select(
+        "export_id", "valid", (F.col("n_structural") + F.col("n_reference")).alias("n_faults"),
+        F.when(F.col("valid"), F.col("export_id")).alias("_valid_id"),
+        F.floor(F.col("export_id") / EXPORT_BLOCK).alias("_block"))
+    verdicts = materialize(verdicts)
+    # the newest valid export within a block of ids, else that of the blocks before
+    in_block = Window.partitionBy("_block").orderBy("export_id")
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = verdicts.groupBy("_block").agg(F.max("_valid_id").alias("_newest")) \
+        .select("_block", F.max("_newest").over(earlier).alias("_before"))
+    released = materialize(verdicts.withColumn("_live", F.max("_valid_id").over(in_block)).join(blocks, "_block").select(
+        "export_id", "valid", "n_faults", F.coalesce("_live", "_before").alias("live_export_id")))
+    held_back = released.filter(~F.col("valid")).select("export_id")
+    Q.export_diagnostics(records.join(held_back, "export_id", "left_semi")) \
+        .write.mode("overwrite").parquet(os.path.join(path, "held_back"))
+    live = released.agg(F.max("live_export_id")).first()[0]
+    if live is not None:
+        target = os.path.join(path, "live")
+        records.filter(F.col("export_id") == live).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "static").partitionBy("dataset").parquet(target)
+        spark.read.parquet(target).groupBy("export_id", "dataset").agg(F.count(F.lit(1)).alias("n_records")) \
+            .coalesce(1).write.mode("overwrite").json(os.path.join(path, "manifest"))
+    return released
+
+
 # ---------------------------------------------------------------------------
 # Lexicon refresh
 # ---------------------------------------------------------------------------

@@ -354,7 +354,11 @@ def check_references(spark, base_dir):
 
 
 def validate_export(spark, base_dir):
-    return Q.validate_export(_records(spark, base_dir))
+    return J.validate_and_report(_records(spark, base_dir), work_dir(spark, "export-faults"))
+
+
+def release_exports(spark, base_dir):
+    return J.release_exports(_records(spark, base_dir), work_dir(spark, "releases"))
 
 
 def check_constraints(spark, base_dir):
