@@ -87,12 +87,14 @@ def gloss_candidates(spans: DataFrame, tag_map: DataFrame, config=C.DEFAULT_CONF
                              F.posexplode("candidates").alias("rank", "key"))
 
 
-def relaxation_probes(cands: DataFrame) -> DataFrame:
+def relaxation_probes(cands: DataFrame, lookup: DataFrame) -> DataFrame:
     """Probe keys of each candidate through the four cumulative relaxation levels.
 
     Level 0: the key. Level 1: unquoted keys without Gram/HV, Gram/IV, Gram/TV.
     Level 2: without the droppable prefix. Level 3: an inner N read as Pron,
     then 40 number/person variants (``sub`` orders them; the first hit wins).
+    All of level 3 keeps the key's first token and names a Pron, so it is left
+    out where no such key of ``lookup`` opens with that token.
     """
     k0 = F.col("key")
     df = cands.withColumn("_k1", F.when(~k0.startswith('"'), F.regexp_replace(k0, TRANSITIVITY_TAG, " "))
@@ -103,7 +105,10 @@ def relaxation_probes(cands: DataFrame) -> DataFrame:
     k2 = F.col("_k2")
     df = df.withColumn("_k3", F.when(k2.contains(" N ") & ~k2.contains(" Pron "),
                                      F.replace(k2, F.lit(" N "), F.lit(" Pron "))))
-    k3 = F.col("_k3")
+    pronouns = CO.key_heads(lookup.filter(F.col("key").contains(" Pron "))) \
+        .select(F.col("head").alias("_head"), F.lit(True).alias("_pronoun"))
+    df = lookup_join(df.withColumn("_head", F.regexp_extract("_k3", CO.FIRST_TOKEN, 0)), pronouns, "_head", "left")
+    k3 = F.when(F.col("_pronoun"), F.col("_k3"))
     variants = [k3]
     for sgpl in ("Sg", "Pl"):
         for num in ("", "1", "2", "3", "4"):
@@ -135,7 +140,7 @@ def match_gloss_sources(cands: DataFrame, lookup: DataFrame) -> DataFrame:
 
     Returns span columns, s1, s2, prefix, rank, level, sub, key and lex_id.
     """
-    hits = lookup_join(relaxation_probes(cands), lookup, "key")
+    hits = lookup_join(relaxation_probes(cands, lookup), lookup, "key")
     w = Window.partitionBy(*SPAN, "rank")
     first = F.min(F.struct("level", "sub")).over(w)
     return hits.withColumn("_first", first) \
@@ -214,8 +219,8 @@ def greedy_cover(translated: DataFrame, readings: DataFrame) -> DataFrame:
     """Leftmost-longest non-overlapping translated spans per reading.
 
     From segment 0, take the longest translated span starting there and
-    continue after it; with none, move on by one segment. Returns body,
-    hybrid and ``chosen`` (array of first, last, gloss).
+    continue after it; with none, move on by one segment. Returns reading_id
+    and ``chosen`` (array of first, last, gloss).
     """
     longest = translated.groupBy(*READING, "first").agg(
         F.max_by(F.struct("last", "gloss"), "last").alias("s"))
@@ -240,8 +245,8 @@ def greedy_cover(translated: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def render_glossed(readings: DataFrame, cover: DataFrame) -> DataFrame:
-    """Final glossed text per distinct reading (without tab and suffix)."""
-    r = readings.select(*READING, "origs", "n").join(cover, READING, "left")
+    """Final text per distinct reading (without tab and suffix): (body, hybrid, glossed, n_translated)."""
+    r = readings.select(*READING, *CO.READING_TEXT, "origs", "n").join(cover, READING, "left")
     chosen = F.coalesce(F.col("chosen"), F.array().cast("array<struct<first:int,last:int,gloss:string>>"))
     segs = F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda k: F.coalesce(
         F.get(F.filter(chosen, lambda c: c["first"] == k), 0)["gloss"],
@@ -249,7 +254,8 @@ def render_glossed(readings: DataFrame, cover: DataFrame) -> DataFrame:
         F.element_at("origs", k + 1)))
     r = r.withColumn("_t", cg.collapse_spaces(F.array_join(segs, " ")))
     r = r.withColumn("_t", cg.mark_internal_sem(F.col("_t"), lone_u=True))
-    return r.select(*READING, cg.mark_internal_pos(F.col("_t")).alias("glossed"))
+    return r.select(*CO.READING_TEXT, cg.mark_internal_pos(F.col("_t")).alias("glossed"),
+                    F.coalesce(F.size("chosen"), F.lit(0)).alias("n_translated"))
 
 
 def annotate_readings(readings: DataFrame, lex: Lexicon, index: DataFrame, tag_map: DataFrame,
@@ -260,10 +266,7 @@ def annotate_readings(readings: DataFrame, lex: Lexicon, index: DataFrame, tag_m
     cands = gloss_candidates(spans, tag_map, config)
     sources = match_gloss_sources(cands, lookup)
     best = span_gloss_text(best_translation(sources, lex, translation_targets(lex, tag_map, lang)), trace)
-    cover = greedy_cover(best, readings)
-    out = render_glossed(readings, cover)
-    counts = cover.select(*READING, F.size("chosen").alias("n_translated"))
-    return out.join(counts, READING, "left").fillna(0, ["n_translated"])
+    return render_glossed(readings, greedy_cover(best, readings))
 
 
 def gloss_lines(lines: DataFrame, lex: Lexicon, lang: str = "eng", trace: bool = False,
@@ -275,14 +278,14 @@ def gloss_lines(lines: DataFrame, lex: Lexicon, lang: str = "eng", trace: bool =
     ``variant`` are carried through. Adds ``translated`` (at least one span
     of an eligible line was translated).
     """
-    index = materialize(index if index is not None else analysis_index(lex.lexemes))
-    tag_map = materialize(tag_map if tag_map is not None else semantic_tag_map(lex.semantic_classes))
+    index = index if index is not None else materialize(analysis_index(lex.lexemes))
+    tag_map = tag_map if tag_map is not None else materialize(semantic_tag_map(lex.semantic_classes))
     # segmented lines feed both the distinct readings and the join back, so they are
     # written once instead of re-parsed by each of the three reads of the split join
     seg = materialize(CO.segment_lines(lines, "gloss"))
-    readings = materialize(CO.distinct_readings(seg))
+    readings = CO.distinct_readings(seg)
     glossed = materialize(annotate_readings(readings, lex, index, tag_map, lang, trace, config))
-    joined = join_split_hot(seg, glossed, READING)
+    joined = join_split_hot(seg, glossed, CO.READING_TEXT)
     line = F.when(F.col("eligible"), F.concat(F.lit("\t"), F.col("glossed"), F.col("suffix"))) \
         .otherwise(F.col("line"))
     extra = [c for c in lines.columns if c not in ("doc_id", "line_no", "line")]

@@ -56,7 +56,7 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _readings(spark: SparkSession, base_dir: str, mode: str) -> DataFrame:
     seg = CO.segment_lines(CO.distinct_lines(_lines(spark, base_dir)), mode)
-    return materialize(CO.distinct_readings(seg))
+    return CO.distinct_readings(seg)
 
 
 # --- lexicon ---------------------------------------------------------------
@@ -197,19 +197,22 @@ def segment_readings(spark, base_dir):
 
 
 def morpheme_spans(spark, base_dir):
-    spans = CO.morpheme_spans(_readings(spark, base_dir, "tag"), "tag")
-    return spans.select("body", "hybrid", "first", "last", "text", "pos", "inflection", "base")
+    readings = _readings(spark, base_dir, "tag")
+    return CO.with_reading_text(CO.morpheme_spans(readings, "tag"), readings) \
+        .select("body", "hybrid", "first", "last", "text", "pos", "inflection", "base")
 
 
 def candidate_keys_tagging(spark, base_dir):
-    spans = CO.morpheme_spans(_readings(spark, base_dir, "tag"), "tag")
-    return CO.candidate_keys(spans, "tag").select("body", "hybrid", "first", "last", "rank", "key")
+    readings = _readings(spark, base_dir, "tag")
+    keys = CO.candidate_keys(CO.morpheme_spans(readings, "tag"), "tag")
+    return CO.with_reading_text(keys, readings).select("body", "hybrid", "first", "last", "rank", "key")
 
 
 def candidate_keys_glossing(spark, base_dir):
     lex = _lex(spark, base_dir)
-    spans = CO.morpheme_spans(_readings(spark, base_dir, "gloss"), "gloss")
-    return GL.gloss_candidates(spans, LX.semantic_tag_map(lex.semantic_classes)) \
+    readings = _readings(spark, base_dir, "gloss")
+    keys = GL.gloss_candidates(CO.morpheme_spans(readings, "gloss"), LX.semantic_tag_map(lex.semantic_classes))
+    return CO.with_reading_text(keys, readings) \
         .select("body", "hybrid", "first", "last", "s1", "s2", "prefix", "rank", "key")
 
 
@@ -224,13 +227,13 @@ def _tag_parts(spark, base_dir):
 
 
 def match_senses(spark, base_dir):
-    _, _, cands, lookup = _tag_parts(spark, base_dir)
-    return TG.match_senses(cands, lookup)
+    _, readings, cands, lookup = _tag_parts(spark, base_dir)
+    return CO.with_reading_text(TG.match_senses(cands, lookup), readings)
 
 
 def expand_contemporative(spark, base_dir):
-    _, _, cands, lookup = _tag_parts(spark, base_dir)
-    return TG.expand_contemporative(materialize(TG.match_senses(cands, lookup)), lookup)
+    _, readings, cands, lookup = _tag_parts(spark, base_dir)
+    return CO.with_reading_text(TG.expand_contemporative(materialize(TG.match_senses(cands, lookup)), lookup), readings)
 
 
 def select_sense_tags(spark, base_dir):
@@ -238,7 +241,7 @@ def select_sense_tags(spark, base_dir):
     matches = materialize(TG.match_senses(cands, lookup))
     cont = TG.expand_contemporative(matches, lookup)
     labels = TG.span_labels(matches, cont, lex, LX.semantic_tag_map(lex.semantic_classes))
-    return TG.select_sense_tags(labels, readings)
+    return CO.with_reading_text(TG.select_sense_tags(labels, readings), readings)
 
 
 def tag_corpus(spark, base_dir):
@@ -270,21 +273,22 @@ def _gloss_parts(spark, base_dir):
 
 
 def match_gloss_sources(spark, base_dir):
-    _, _, _, cands, lookup = _gloss_parts(spark, base_dir)
-    return GL.match_gloss_sources(cands, lookup)
+    _, _, readings, cands, lookup = _gloss_parts(spark, base_dir)
+    return CO.with_reading_text(GL.match_gloss_sources(cands, lookup), readings)
 
 
 def best_translation(spark, base_dir):
-    lex, tag_map, _, cands, lookup = _gloss_parts(spark, base_dir)
+    lex, tag_map, readings, cands, lookup = _gloss_parts(spark, base_dir)
     sources = GL.match_gloss_sources(cands, lookup)
-    return GL.best_translation(sources, lex, GL.translation_targets(lex, tag_map, "eng"))
+    best = GL.best_translation(sources, lex, GL.translation_targets(lex, tag_map, "eng"))
+    return CO.with_reading_text(best, readings)
 
 
 def greedy_cover(spark, base_dir):
     lex, tag_map, readings, cands, lookup = _gloss_parts(spark, base_dir)
     sources = GL.match_gloss_sources(cands, lookup)
     best = GL.span_gloss_text(GL.best_translation(sources, lex, GL.translation_targets(lex, tag_map, "eng")))
-    cover = GL.greedy_cover(materialize(best), readings)
+    cover = CO.with_reading_text(GL.greedy_cover(materialize(best), readings), readings)
     return cover.select("body", "hybrid", F.explode("chosen").alias("c")).select(
         "body", "hybrid", F.col("c.first").alias("first"), F.col("c.last").alias("last"),
         F.col("c.gloss").alias("gloss"))
