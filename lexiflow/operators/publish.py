@@ -112,18 +112,19 @@ def shard_positions(entries: DataFrame) -> DataFrame:
 
 
 def shard_by_initial(entries: DataFrame, path: str, meta: ExportMeta | None = None) -> DataFrame:
-    """Write one folder per initial (``shard=<x>``) with its entries in seq order.
+    """Write one folder per initial: ``shard=<x>/dataset=lexicon`` with its entries in seq order.
 
     The whole shard folder is replaced, so shards without entries in this run
-    disappear. Each shard also gets the export metadata under ``_meta``.
-    Returns (shard, pos, id, seq).
+    disappear. The export's metadata stand beside the entries, under
+    ``shard=<x>/dataset=meta``. Returns (shard, pos, id, seq).
     """
     pos = shard_positions(entries)
     with_shard = entries.join(pos.select("id", "shard", "pos"), "id")
     with_shard.repartitionByRange("shard", "seq").sortWithinPartitions("shard", "seq") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("shard").option("ignoreNullFields", "false").json(path)
+        .withColumn("dataset", F.lit("lexicon")).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .option("ignoreNullFields", "false").partitionBy("shard", "dataset").json(path)
     if meta is not None:
         meta_rows = pos.select("shard").distinct().select(
-            "shard", *[F.lit(v).alias(k) for k, v in meta.as_dict().items()])
-        meta_rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("shard").json(os.path.join(path, "_meta"))
+            "shard", F.lit("meta").alias("dataset"), *[F.lit(v).alias(k) for k, v in meta.as_dict().items()])
+        meta_rows.write.mode("append").partitionBy("shard", "dataset").json(path)
     return pos

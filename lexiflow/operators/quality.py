@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from lexiflow import config as C
 from lexiflow.operators import lexicon as LX
-from lexiflow.session import checked_broadcast
+from lexiflow.session import checked_broadcast, materialize
 from lexiflow.sources.lexicon import Lexicon
 
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 REQUIRED_DATASETS = ("lexicon", "word_classes", "semantic_classes", "valence_frames", "domains")
 CATALOG_KEYS = {"word_classes": "code", "semantic_classes": "code", "valence_frames": "id", "domains": "id"}
 
@@ -37,6 +38,22 @@ def parse_records(records: DataFrame) -> DataFrame:
         .withColumn("kind", F.schema_of_variant("v"))
 
 
+def parse_once(records: DataFrame) -> DataFrame:
+    """Parsed records, stored, so that every check reads the same values; parsed ones are returned as they are.
+
+    Of a field name repeated in an object the last value counts, in any session.
+    """
+    if "v" in records.columns:
+        return records
+    spark = records.sparkSession
+    before = spark.conf.get(REPEATED_NAMES)
+    spark.conf.set(REPEATED_NAMES, "true")
+    try:
+        return materialize(parse_records(records.select("export_id", "rec_id", "dataset", "body")))
+    finally:
+        spark.conf.set(REPEATED_NAMES, before)
+
+
 def field(v: Column, name: str) -> Column:
     """A top-level field as a variant; null when absent."""
     return F.try_variant_get(v, f"$.{name}", "variant")
@@ -79,7 +96,7 @@ def _first_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def check_entries(records: DataFrame) -> DataFrame:
     """Structural faults of entry records: (export_id, rec_id, rule, entry_id)."""
-    parsed = parse_records(records.select("export_id", "rec_id", "dataset", "body"))
+    parsed = parse_once(records)
     exports = records.select("export_id").distinct()
     entries = parsed.filter(F.col("dataset") == "lexicon")
     no_entries = exports.join(entries.select("export_id").distinct(), "export_id", "left_anti").select(
@@ -113,7 +130,7 @@ def check_entries(records: DataFrame) -> DataFrame:
 
 def check_catalog_keys(records: DataFrame) -> DataFrame:
     """Missing and duplicate keys in catalogue records: (export_id, dataset, rec_id, rule, key_value)."""
-    parsed = parse_records(records.filter(F.col("dataset").isin(list(CATALOG_KEYS))))
+    parsed = parse_once(records).filter(F.col("dataset").isin(list(CATALOG_KEYS)))
     key = F.coalesce(*[F.when(F.col("dataset") == ds, field(F.col("v"), k)) for ds, k in CATALOG_KEYS.items()])
     keyed = parsed.withColumn("_key", key)
     bad = ~is_object(F.col("v")) | is_falsy(F.col("_key"))
@@ -127,7 +144,7 @@ def check_catalog_keys(records: DataFrame) -> DataFrame:
 
 def check_references(records: DataFrame) -> DataFrame:
     """Entries naming unknown catalogue values: (export_id, rec_id, entry_id, rule, value)."""
-    parsed = parse_records(records.select("export_id", "rec_id", "dataset", "body")).filter(is_object(F.col("v")))
+    parsed = parse_once(records).filter(is_object(F.col("v")))
     v = F.col("v")
 
     def known(dataset, name):
@@ -164,6 +181,7 @@ def validate_export(records: DataFrame) -> DataFrame:
     Structural faults (missing datasets, entry faults, catalogue key faults)
     come first; reference checks count only when no structural fault exists.
     """
+    records = parse_once(records)
     exports = records.select("export_id").distinct()
     counts = records.groupBy("export_id").agg(*[
         F.sum(F.when(F.col("dataset") == ds, 1).otherwise(0)).cast("long").alias(f"n_{ds}")
@@ -188,6 +206,7 @@ def validate_export(records: DataFrame) -> DataFrame:
 
 def export_diagnostics(records: DataFrame) -> DataFrame:
     """All fault rows of an export in one shape: (export_id, dataset, rule, key, detail)."""
+    records = parse_once(records)
     e = check_entries(records).select("export_id", F.lit("lexicon").alias("dataset"), "rule",
                                       F.col("rec_id").cast("string").alias("key"), F.col("entry_id").alias("detail"))
     k = check_catalog_keys(records).select("export_id", "dataset", "rule", F.col("rec_id").cast("string").alias("key"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from lexiflow.operators import quality as Q
 from lexiflow.operators import tagging as TG
 from lexiflow.operators import versions as V
 from lexiflow.session import materialize
-from lexiflow.sources.lexicon import Lexicon
+from lexiflow.sources.lexicon import TABLES, Lexicon, lexicon_from_frames
 
 
 class ExportInvalid(RuntimeError):
@@ -68,7 +69,7 @@ def dictionary_export(lex: Lexicon, path: str, meta: PB.ExportMeta, compress: bo
         counts[name] = spark.read.text(os.path.join(path, name)).count()
     shards = PB.shard_by_initial(datasets["lexicon"], os.path.join(path, "by-letter"), meta)
     shard_counts = shards.groupBy("shard").agg(F.count(F.lit(1)).alias("n_records"))
-    records = materialize(read_export_records(spark, path, 1, meta))
+    records = Q.parse_once(read_export_records(spark, path, 1, meta))
     verdict = Q.validate_export(records).first()
     valid = bool(verdict["valid"]) if verdict is not None else False
     diagnostics = Q.export_diagnostics(records)
@@ -85,8 +86,9 @@ def dictionary_export(lex: Lexicon, path: str, meta: PB.ExportMeta, compress: bo
 
 def validate_and_report(records: DataFrame, path: str) -> DataFrame:
     """Verdict per export; the fault rows behind it are written to ``path``."""
-    Q.export_diagnostics(records).write.mode("overwrite").parquet(path)
-    return Q.validate_export(records)
+    parsed = Q.parse_once(records)
+    Q.export_diagnostics(parsed).write.mode("overwrite").parquet(path)
+    return Q.validate_export(parsed)
 
 
 EXPORT_BLOCK = 10_000
@@ -101,7 +103,8 @@ def release_exports(records: DataFrame, path: str) -> DataFrame:
     are written.
     """
     spark = records.sparkSession
-    verdicts = Q.validate_export(records).select(
+    parsed = Q.parse_once(records)
+    verdicts = Q.validate_export(parsed).select(
         "export_id", "valid", (F.col("n_structural") + F.col("n_reference")).alias("n_faults"),
         F.when(F.col("valid"), F.col("export_id")).alias("_valid_id"),
         F.floor(F.col("export_id") / EXPORT_BLOCK).alias("_block"))
@@ -114,7 +117,7 @@ def release_exports(records: DataFrame, path: str) -> DataFrame:
     released = materialize(verdicts.withColumn("_live", F.max("_valid_id").over(in_block)).join(blocks, "_block").select(
         "export_id", "valid", "n_faults", F.coalesce("_live", "_before").alias("live_export_id")))
     held_back = released.filter(~F.col("valid")).select("export_id")
-    Q.export_diagnostics(records.join(held_back, "export_id", "left_semi")) \
+    Q.export_diagnostics(parsed.join(held_back, "export_id", "left_semi")) \
         .write.mode("overwrite").parquet(os.path.join(path, "held_back"))
     live = released.agg(F.max("live_export_id")).first()[0]
     if live is not None:
@@ -136,6 +139,16 @@ SOURCE_WARNING_TABLE = {
 }
 
 
+def store_annotation_tables(lex: Lexicon, store: str, version: str) -> None:
+    """Write the tag map and the analysis index of one lexicon version, then make it the current one."""
+    target = os.path.join(store, "index", version)
+    LX.semantic_tag_map(lex.semantic_classes).write.mode("overwrite").parquet(os.path.join(target, "tag_map"))
+    LX.analysis_index(lex.lexemes).withColumn("version", F.lit(version)) \
+        .write.mode("overwrite").parquet(os.path.join(target, "analysis_index"))
+    lex.lexemes.sparkSession.createDataFrame([(version,)], "version string").coalesce(1) \
+        .write.mode("overwrite").json(os.path.join(store, "index", "current"))
+
+
 def lexicon_refresh(lex: Lexicon, log: DataFrame, store: str, now: dt.datetime,
                     raw: dict[str, DataFrame] | None = None) -> DataFrame:
     """Audit the loaded lexicon, version it when changed, rebuild the tag map and index.
@@ -158,15 +171,8 @@ def lexicon_refresh(lex: Lexicon, log: DataFrame, store: str, now: dt.datetime,
     fps = V.table_fingerprint(tables)
     digest = V.combined_digest(fps).first()["digest"]
 
-    def build_index(version: str) -> None:
-        target = os.path.join(store, "index", version)
-        LX.semantic_tag_map(lex.semantic_classes).write.mode("overwrite").parquet(os.path.join(target, "tag_map"))
-        LX.analysis_index(lex.lexemes).withColumn("version", F.lit(version)) \
-            .write.mode("overwrite").parquet(os.path.join(target, "analysis_index"))
-        spark.createDataFrame([(version,)], "version string").coalesce(1) \
-            .write.mode("overwrite").json(os.path.join(store, "index", "current"))
-
-    snap = V.snapshot_if_changed(spark, log, tables, digest, now, store, build_index)
+    snap = V.snapshot_if_changed(spark, log, tables, digest, now, store,
+                                 lambda version: store_annotation_tables(lex, store, version))
     new = [r["version"] for r in snap.filter("is_new").select("version").collect()]
     new_version = new[0] if new else None
     counts = fps.select("table_name", "n_rows")
@@ -186,24 +192,52 @@ def lexicon_refresh(lex: Lexicon, log: DataFrame, store: str, now: dt.datetime,
 # Corpus annotation
 # ---------------------------------------------------------------------------
 
+@dataclass(frozen=True)
+class AnnotationTables:
+    """The analysis index and the semantic tag map of one lexicon version, stored once for many runs."""
+
+    index: DataFrame
+    tag_map: DataFrame
+
+
+def build_annotation_tables(lex: Lexicon) -> AnnotationTables:
+    """Both tables for ``lex``, kept in the session's checkpoint folder."""
+    return AnnotationTables(materialize(LX.analysis_index(lex.lexemes)),
+                            materialize(LX.semantic_tag_map(lex.semantic_classes)))
+
+
+def read_stored_lexicon(spark: SparkSession, store: str, version: str | None = None,
+                        load_time: dt.datetime | None = None) -> tuple[str, Lexicon, AnnotationTables]:
+    """The lexicon and annotation tables that ``lexicon_refresh`` stored for ``version`` (default: the current one)."""
+    if version is None:
+        version = spark.read.json(os.path.join(store, "index", "current")).first()["version"]
+    frames = {name: spark.read.parquet(os.path.join(store, "versions", version, name)) for name in TABLES}
+    folder = os.path.join(store, "index", version)
+    return version, lexicon_from_frames(frames, load_time), AnnotationTables(
+        spark.read.parquet(os.path.join(folder, "analysis_index")), spark.read.parquet(os.path.join(folder, "tag_map")))
+
+
 def annotate_lines(lines: DataFrame, lex: Lexicon, steps: tuple[str, ...] = ("tag",), lang: str = "eng",
-                   trace: bool = False, last_only: bool = False) -> DataFrame:
+                   trace: bool = False, last_only: bool = False, tables: AnnotationTables | None = None) -> DataFrame:
     """Tag and/or gloss lines; returns (doc_id, line_no, variant, line).
 
-    Glossing after tagging glosses every tagging variant as its own line.
+    Glossing after tagging glosses every tagging variant as its own line. Both
+    steps use ``tables``, which are built here when not given.
     """
+    tables = tables or build_annotation_tables(lex)
+    stored = {"index": tables.index, "tag_map": tables.tag_map}
     out = lines.select("doc_id", "line_no", "line")
     if "tag" in steps:
-        out = TG.tag_lines(out, lex, last_only=last_only, trace=trace)
+        out = TG.tag_lines(out, lex, last_only=last_only, trace=trace, **stored)
     else:
         out = out.withColumn("variant", F.lit(0).cast("long"))
     if "gloss" in steps:
-        out = GL.gloss_lines(out, lex, lang=lang, trace=trace).select("doc_id", "line_no", "variant", "line")
+        out = GL.gloss_lines(out, lex, lang=lang, trace=trace, **stored).select("doc_id", "line_no", "variant", "line")
     return out.select("doc_id", "line_no", "variant", "line")
 
 
 def corpus_annotation_job(lines: DataFrame, lex: Lexicon, out_path: str, steps: tuple[str, ...] = ("tag",),
-                          lang: str = "eng") -> DataFrame:
+                          lang: str = "eng", tables: AnnotationTables | None = None) -> DataFrame:
     """Drop redelivered lines, annotate, and write lines per document in order.
 
     Output is range-partitioned on (doc_id, line_no, variant), so one very
@@ -211,7 +245,7 @@ def corpus_annotation_job(lines: DataFrame, lex: Lexicon, out_path: str, steps:
     order. Returns the written lines read back.
     """
     distinct = CO.distinct_lines(lines)
-    annotated = annotate_lines(distinct, lex, steps, lang)
+    annotated = annotate_lines(distinct, lex, steps, lang, tables=tables)
     annotated.repartitionByRange("doc_id", "line_no", "variant") \
         .sortWithinPartitions("doc_id", "line_no", "variant") \
         .write.mode("overwrite").parquet(out_path)

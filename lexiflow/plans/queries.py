@@ -22,9 +22,11 @@ from lexiflow.operators import publish as PB
 from lexiflow.operators import quality as Q
 from lexiflow.operators import tagging as TG
 from lexiflow.operators import versions as V
+from lexiflow.plans import changes as CH
 from lexiflow.plans import editorial as E
 from lexiflow.plans import jobs as J
 from lexiflow.plans import reports as R
+from lexiflow.plans import spelling as SP
 from lexiflow.session import materialize, work_dir
 from lexiflow.sources.lexicon import Lexicon, load_lexicon, raw_tables
 from lexiflow.streaming import documents as SD
@@ -169,6 +171,10 @@ def lemma_coverage_by_source(spark, base_dir):
                                       LX.analysis_index(_lex(spark, base_dir).lexemes))
 
 
+def spelling_suggestions(spark, base_dir):
+    return SP.spelling_suggestions(_lines(spark, base_dir), LX.analysis_index(_lex(spark, base_dir).lexemes))
+
+
 def reverse_dictionary(spark, base_dir):
     return E.reverse_dictionary(_lex(spark, base_dir))
 
@@ -343,6 +349,31 @@ def stream_gloss_corpus(spark, base_dir):
                                   os.path.join(out, "lines"), os.path.join(out, "checkpoint"))
 
 
+def new_word_watch(spark, base_dir):
+    out = work_dir(spark, "new-words")
+    return SD.new_word_watch(spark, _path(base_dir, "corpus_docs"), _lex(spark, base_dir),
+                             os.path.join(out, "counts"), os.path.join(out, "checkpoint"))
+
+
+def annotate_from_stored_index(spark, base_dir):
+    """Store one lexicon version with its index; tag and gloss the corpus and the document stream from it.
+
+    Returns (origin, lexicon_version, doc_id, line_no, variant, line); ``origin`` is ``corpus`` or ``stream``.
+    """
+    store, out = work_dir(spark, "lexicon-store"), work_dir(spark, "annotated")
+    tables, loaded = raw_tables(spark, base_dir), _lex(spark, base_dir)
+    digest = V.combined_digest(V.table_fingerprint(tables)).first()["digest"]
+    V.snapshot_if_changed(spark, spark.createDataFrame([], V.LOG_SCHEMA), tables, digest, RUN_TIME, store,
+                          lambda version: J.store_annotation_tables(loaded, store, version))
+    version, lex, stored = J.read_stored_lexicon(spark, store, load_time=LOAD_TIME)
+    steps = ("tag", "gloss")
+    corpus = J.corpus_annotation_job(_lines(spark, base_dir), lex, os.path.join(out, "corpus"), steps, tables=stored)
+    stream = SD.annotate_stream(spark, _path(base_dir, "corpus_docs"), lex, os.path.join(out, "stream"),
+                                os.path.join(out, "checkpoint"), steps, tables=stored)
+    return corpus.withColumn("origin", F.lit("corpus")).unionByName(stream.withColumn("origin", F.lit("stream"))) \
+        .select("origin", F.lit(version).alias("lexicon_version"), "doc_id", "line_no", "variant", "line")
+
+
 # --- quality ---------------------------------------------------------------
 
 def check_entries(spark, base_dir):
@@ -365,6 +396,10 @@ def release_exports(spark, base_dir):
     return J.release_exports(_records(spark, base_dir), work_dir(spark, "releases"))
 
 
+def release_changes(spark, base_dir):
+    return CH.release_changes(_records(spark, base_dir))
+
+
 def check_constraints(spark, base_dir):
     return Q.check_constraints(_lex(spark, base_dir))
 

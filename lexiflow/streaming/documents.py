@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexiflow.operators import corpus as CO
-from lexiflow.plans.jobs import annotate_lines
+from lexiflow.operators import lexicon as LX
+from lexiflow.plans.jobs import AnnotationTables, annotate_lines, build_annotation_tables
+from lexiflow.plans.reports import known_lemmas
+from lexiflow.session import materialize
 from lexiflow.sources.lexicon import Lexicon
 
 DOC_SCHEMA = T.StructType([
@@ -46,7 +49,7 @@ def read_document_stream(spark: SparkSession, path: str, max_files_per_trigger:
 
 def distinct_documents(stream: DataFrame) -> DataFrame:
     """Each document once: state keeps the doc_ids already seen."""
-    return stream.select("doc_id", "text", "arrived_at").dropDuplicates(["doc_id"])
+    return stream.select("doc_id", "text", "written_at", "arrived_at").dropDuplicates(["doc_id"])
 
 
 def stream_ingest_lines(spark: SparkSession, docs_path: str, out_path: str, checkpoint: str) -> DataFrame:
@@ -66,18 +69,21 @@ def stream_ingest_lines(spark: SparkSession, docs_path: str, out_path: str, chec
 
 
 def annotate_stream(spark: SparkSession, docs_path: str, lex: Lexicon, out_path: str, checkpoint: str,
-                    steps: tuple[str, ...] = ("tag",), lang: str = "eng") -> DataFrame:
+                    steps: tuple[str, ...] = ("tag",), lang: str = "eng",
+                    tables: AnnotationTables | None = None) -> DataFrame:
     """Tag and/or gloss documents as they arrive; returns all annotated lines read back.
 
     Each micro-batch of new documents is split into lines and annotated with
     the batch jobs against one pinned lexicon; its output goes to its own
     ``batch=<id>`` folder with overwrite, so a retried batch replaces itself.
+    The analysis index is read from ``tables``, or built once before the stream starts.
     """
+    tables = tables or build_annotation_tables(lex)
     docs = distinct_documents(read_document_stream(spark, docs_path))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         lines = CO.lines_of_text(batch.select("doc_id", "text"))
-        annotated = annotate_lines(lines, lex, steps, lang)
+        annotated = annotate_lines(lines, lex, steps, lang, tables=tables)
         annotated.repartitionByRange("doc_id", "line_no", "variant") \
             .sortWithinPartitions("doc_id", "line_no", "variant") \
             .write.mode("overwrite").parquet(os.path.join(out_path, f"batch={batch_id}"))
@@ -95,5 +101,34 @@ def stream_gloss_corpus(spark: SparkSession, docs_path: str, lex: Lexicon, out_p
     return annotate_stream(spark, docs_path, lex, out_path, checkpoint, steps, lang)
 
 
+def new_word_watch(spark: SparkSession, docs_path: str, lex: Lexicon, out_path: str, checkpoint: str) -> DataFrame:
+    """Lemmas of arriving documents that the lexicon lacks, with where and when each was first written.
+
+    Every micro-batch writes its own counts to ``batch=<id>`` with overwrite; they are added up when
+    read, so neither the order of arrival nor a restart changes the result. Returns (lemma,
+    first_written, first_doc_id, n_docs, n_readings).
+    """
+    known = materialize(known_lemmas(LX.analysis_index(lex.lexemes)).select("lemma").distinct())
+    docs = distinct_documents(read_document_stream(spark, docs_path))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        lines = CO.lines_of_text(batch.select("doc_id", "text", "written_at"), extra=["written_at"])
+        per_doc = lines.select("doc_id", "written_at", CO.reading_lemma(F.col("line")).alias("lemma")) \
+            .filter(F.col("lemma").isNotNull()).groupBy("lemma", "doc_id").agg(
+            F.min("written_at").alias("written_at"), F.count(F.lit(1)).alias("n_readings"))
+        per_doc.groupBy("lemma").agg(
+            F.min(F.struct("written_at", "doc_id")).alias("first"), F.count(F.lit(1)).alias("n_docs"),
+            F.sum("n_readings").alias("n_readings")).join(known, "lemma", "left_anti") \
+            .write.mode("overwrite").parquet(os.path.join(out_path, f"batch={batch_id}"))
+
+    query = (docs.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(out_path).groupBy("lemma").agg(
+        F.min("first").alias("first"), F.sum("n_docs").alias("n_docs"), F.sum("n_readings").alias("n_readings")) \
+        .select("lemma", F.col("first.written_at").alias("first_written"), F.col("first.doc_id").alias("first_doc_id"),
+                "n_docs", "n_readings")
+
+
 __all__ = ["read_document_stream", "distinct_documents", "stream_ingest_lines", "annotate_stream",
-           "stream_gloss_corpus"]
+           "stream_gloss_corpus", "new_word_watch"]
