@@ -45,9 +45,8 @@ def order_minhash(text: str | None, doublings: int = 3) -> np.ndarray:
     if not text:
         return signature
     hashes = piece_hashes(text, doublings)
-    places = np.uint64((1 << len(hashes).bit_length()) - 1)
-    ordered = np.sort((hashes & ~places) | np.arange(len(hashes), dtype=np.uint64))
-    runs = ordered & ~places
+    places = np.argsort(hashes, kind="stable")
+    runs = hashes[places]
     number = np.arange(len(runs))
     occurrence = number - np.maximum.accumulate(np.where(np.r_[True, runs[1:] != runs[:-1]], number, 0))
     drawn = _mixed(runs + (occurrence.astype(np.uint64) + np.uint64(1)) * np.uint64(ODD))
@@ -55,12 +54,12 @@ def order_minhash(text: str | None, doublings: int = 3) -> np.ndarray:
     if len(rank) > 32 * CELLS:
         low = np.flatnonzero(rank < np.uint64((1 << 58) * 16 * CELLS // len(rank)))
         if np.bincount(cell[low], minlength=CELLS).min() >= 2:
-            cell, rank, ordered, runs = cell[low], rank[low], ordered[low], runs[low]
+            cell, rank, places, runs = cell[low], rank[low], places[low], runs[low]
     smallest = np.lexsort((rank, cell))
     starts = np.flatnonzero(np.r_[True, np.diff(cell[smallest]) > 0])
     one, two = smallest[starts], smallest[np.minimum(starts + 1, len(smallest) - 1)]
     two = np.where(cell[two] == cell[one], two, one)
-    swapped = (ordered[one] & places) > (ordered[two] & places)
+    swapped = places[one] > places[two]
     first, second = runs[np.where(swapped, two, one)], runs[np.where(swapped, one, two)]
     signature[cell[one]] = np.maximum(_mixed(_mixed(first) + second) >> np.uint64(48), 1)
     return signature

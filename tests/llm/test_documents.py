@@ -131,6 +131,12 @@ def test_order_minhash_sees_order_and_repeats():
     assert likeness(order_minhash("a"), order_minhash("")) == 0
 
 
+@pytest.mark.parametrize("length", [1000, 1020, 1030, 4000, 4093, 4105, 16_380])
+def test_near_copies_of_any_length_stay_alike(length):
+    text = "".join(np.random.default_rng(length).choice(list("abcdefgh "), length))
+    assert likeness(order_minhash(text), order_minhash(text + " and a few words")) > 0.8
+
+
 def test_edited_text_borrows_from_next_document(spark, docs):
     named = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     rows = named.orderBy("doc_id").collect()
