@@ -4,33 +4,66 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexiflow.llm import license_notices
+
 WORD = re.compile(r"[^\W_]+")
 BLOCK_CHARS = 1 << 22
 OVERLAP_CHARS = 1 << 16
 
-#: Common notices by which works name their license.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                "associated documentation files, to deal in the Software without restriction",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL text": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation",
-    "BSD text": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                "provided that the following conditions are met",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-}
+SHORT = 20
+DIGITS = frozenset("0123456789")
+#: Words of short notices that name neither a license nor its version.
+PLAIN = frozenset("a an and are available by distributed is it licence license licensed of program project provided published "
+                  "released software terms the this under v version with work".split())
+#: Words that turn the name of one license into that of another.
+TURNING = frozenset("affero lesser nc nd noderivatives noncommercial sa sharealike".split())
+
+
+@dataclass(frozen=True)
+class Template:
+    """The words of a notice, those that must stand as they are, and where runs of words occur in it.
+
+    Licenses of one ``group`` exclude each other where they overlap.
+    """
+
+    words: list[str]
+    fixed: frozenset[str]
+    size: int
+    runs: dict[tuple[str, ...], list[int]]
+    group: str
+    distinct: frozenset[str]
+
+
+def template(notice: str, coverage: float, group: str) -> Template:
+    """Prepare a notice for the search.
+
+    A short one is looked for by the first word that names the license. Others are by runs of
+    as many words as leave one whole in any stretch that reaches ``coverage``.
+    """
+    words = WORD.findall(notice.lower())
+    distinct = frozenset(words)
+    fixed = TURNING | {"library"} | (distinct - PLAIN) | DIGITS if len(words) < SHORT else TURNING if len(words) < 5 * SHORT else frozenset()
+    if "cc" in distinct or "creative" in distinct:
+        fixed |= {"by"}
+    size = 1
+    while size < 4 and (size + 1) * (1 - coverage) + size * (1 / coverage - 1) < 1:
+        size += 1
+    named = [i for i, word in enumerate(words) if word in fixed and word not in DIGITS]
+    if len(words) < SHORT and named:
+        return Template(words, fixed, 1, {(words[named[0]],): [named[0]]}, group, distinct)
+    runs: dict[tuple[str, ...], list[int]] = {}
+    for i in range(len(words) - size + 1):
+        runs.setdefault(tuple(words[i:i + size]), []).append(i)
+    return Template(words, fixed, size, runs, group, distinct)
 
 
 def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
@@ -80,65 +113,92 @@ def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
-def occurrences(words: list[str], template: list[str], coverage: float) -> Iterator[tuple[int, int, float]]:
-    """Places (first word, end, coverage) where ``template`` stands in ``words``.
+def densest(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The part of ``pairs`` without stray ones at its ends: most aligned words for the fewest others between them."""
+    best, top, first = (0, 0, 0), None, 0
+    for n, (i, _) in enumerate(pairs):
+        if top is None or i - 2 * n > top:
+            top, first = i - 2 * n, n
+        best = max(best, (top - (i - 2 * n) + 1, first, n + 1))
+    return pairs[best[1]:best[2]]
 
-    ``coverage`` is the least share of the template's words that must be aligned, and of
-    the words between the first and the last aligned one. Only stretches that hold enough
-    different words of the template are aligned.
+
+def occurrences(words: list[str], wanted: Template, coverage: float) -> Iterator[tuple[int, int, float]]:
+    """Places (first word, end, coverage) where a notice stands in ``words``.
+
+    ``coverage`` is the least share of the notice's words that must be aligned, and of the words
+    between the first and the last aligned one. One word may always be missing and one put in.
+    The fixed words must be the same ones in the same order.
     """
-    wanted, longest = set(template), ceil(len(template) / coverage)
-    enough = max(1, len(wanted) - int((1 - coverage) * len(template) + 1e-9))
-    held, within, past = deque(), Counter(), 0
-    for i in [*(i for i, word in enumerate(words) if word in wanted), None]:
-        while held and (i is None or i - held[0] >= longest):
-            start = held[0]
-            if len(within) >= enough and start >= past:
-                pairs = align(words[start:start + longest], template)
-                first, end = pairs[0][0] + start, pairs[-1][0] + start + 1
-                share = len(pairs) / max(len(template), end - first)
-                if share >= coverage:
-                    yield first, end, share
-                    past = end
-            held.popleft()
-            within[words[start]] -= 1
-            if not within[words[start]]:
-                del within[words[start]]
-        if i is not None:
-            held.append(i)
-            within[words[i]] += 1
-
-
-def notices_in(text: str, templates: Mapping[str, list[str]], coverage: float) -> Iterator[tuple[str, int, int, float]]:
+    length, size = len(wanted.words), wanted.size
+    slack = max(1, ceil(length / coverage) - length)
+    fixed = [w for w in wanted.words if w in wanted.fixed]
+    runs = ((w,) for w in words) if size == 1 else zip(*(words[k:] for k in range(size)), strict=False)
+    past, failed = 0, []
+    for i, j in ((i, j) for i, run in enumerate(runs) if run in wanted.runs for j in wanted.runs[run]):
+        if i < past or any(abs(i - j - at) < gap for at, gap in failed):
+            continue
+        start = max(past, i - j - slack)
+        pairs = align(words[start:i - j + length + slack], wanted.words)
+        kept = densest(pairs)
+        first, end = (kept[0][0] + start, kept[-1][0] + start + 1) if kept else (start, start)
+        share = len(kept) / max(length, end - first)
+        near = share >= coverage or max(length, end - first) - len(kept) <= 1
+        if near and [w for w in words[first:end] if w in wanted.fixed] == fixed:
+            yield first, end, share
+            past, failed = end, []
+        elif length >= SHORT:
+            # A window moved by some words gains that many pairs at most.
+            failed.append((i - j, max(1, int(coverage * length) - len(pairs))))
+
+
+def notices_in(text: str, templates: Mapping[str, list[Template]], coverage: float) -> Iterator[tuple[str, int, int, float]]:
     """All notices (name, first character, end, coverage) in a whole text, read in overlapping blocks."""
-    past = dict.fromkeys(templates, 0)
+    found: dict[str, list[tuple[int, int, float, str]]] = {}
     for block in range(0, len(text), BLOCK_CHARS):
         part = text[block:block + BLOCK_CHARS + OVERLAP_CHARS]
         words = WORD.findall(part.lower())
         seen, spans = set(words), None
-        for name, template in templates.items():
-            if len(seen.intersection(template)) < len(set(template)) - int((1 - coverage) * len(template) + 1e-9):
-                continue
-            spans = spans or [m.span() for m in WORD.finditer(part)]
-            if len(spans) != len(words):
-                words = [part[a:b].lower() for a, b in spans]
-            for first, end, share in occurrences(words, template, coverage):
-                start = block + spans[first][0]
-                if start >= past[name] and spans[first][0] < BLOCK_CHARS:
-                    past[name] = block + spans[end - 1][1]
-                    yield name, start, past[name], share
+        for name, wordings in templates.items():
+            for wanted in wordings:
+                length = len(wanted.words)
+                if wanted.size == 1 and len(wanted.runs) == 1:
+                    if next(iter(wanted.runs))[0] not in seen:
+                        continue
+                elif len(words) < coverage * length - 1 or (
+                        len(seen & wanted.distinct) < len(wanted.distinct) - max(1, int((1 - coverage) * length + 1e-9))):
+                    continue
+                spans = spans or [m.span() for m in WORD.finditer(part)]
+                if len(spans) != len(words):
+                    words = [part[a:b].lower() for a, b in spans]
+                for first, end, share in occurrences(words, wanted, coverage):
+                    if spans[first][0] < BLOCK_CHARS:
+                        found.setdefault(wanted.group, []).append((block + spans[first][0], block + spans[end - 1][1], share, name))
+    for places in found.values():
+        best = None
+        for place in sorted(places):
+            if best and place[0] >= best[1]:
+                yield best[3], *best[:3]
+                best = None
+            if best is None or (place[2], place[1] - place[0]) > (best[2], best[1] - best[0]):
+                best = place
+        yield best[3], *best[:3]
 
 
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                  notices: Mapping[str, str] | None = None, coverage: float = 0.9) -> DataFrame:
+                  notices: Mapping[str, str | list[str]] | None = None, coverage: float = 0.9) -> DataFrame:
     """Find the license notices that whole texts hold.
 
     Returns one row per notice found: ``doc_id``, ``license``, ``start`` and ``end`` (characters) and
     ``coverage`` (0 to 1). Case, punctuation and line breaks do not matter. Null and empty
     texts hold none. Repeated rows are scanned each. Of notices that overlap, all are
-    returned if they are of different licenses.
+    returned if they are of different licenses; of full license texts, the one that fits best.
+    ``notices`` gives one or more wordings for each name, in place of the common ones.
     """
-    templates = {name: WORD.findall(notice.lower()) for name, notice in (notices or NOTICES).items()}
+    texts = {} if notices else license_notices.full_texts()
+    templates = {name: [template(w, coverage, "full text" if name in texts else name)
+                        for w in ([wordings] if isinstance(wordings, str) else wordings)]
+                 for name, wordings in ((notices or license_notices.notices()) | texts).items()}
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

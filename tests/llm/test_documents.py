@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from lexiflow.llm.language import keep_known_languages, predict_language, subword_counts, train_language_model
+from lexiflow.llm.license_notices import full_texts
 from lexiflow.llm.license_scan import align, find_licenses
 from lexiflow.llm.order_minhash import edit_sensitivity, likeness, order_minhash
 from lexiflow.llm.quality import keep_good_quality, score_quality, train_quality_rules
@@ -164,3 +165,23 @@ def test_licenses_are_found_wherever_they_stand(spark):
     found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id", "start").collect()
     assert [(r.doc_id, r.license) for r in found] == [(1, "MIT"), (2, "Apache-2.0"), (3, "CC-BY-NC-4.0"), (3, "CC-BY-NC-4.0")]
     assert rows[0][1][found[0].start:found[0].end] == "Released under the MIT License"
+
+
+@pytest.mark.parametrize(("notice", "name"), [
+    ("Licensed under the MIT License", "MIT"), ("Released under MIT License", "MIT"), ("Licensed under the Apache License 2.0", "Apache-2.0"),
+    ("licensed under the GNU General Public License, version 3", "GPL-3.0"), ("Licensed under the GNU GPL v2", "GPL-2.0"),
+    ("Licensed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1"), ("Licensed under the GNU AGPL v3", "AGPL-3.0"),
+    ("Licensed under the GNU Library General Public License, version 2", "LGPL-2.0"),
+    ("Licensed strictly under CC BY-NC-SA 4.0", "CC-BY-NC-SA-4.0"), ("Licensed under the Mozilla Public License 2.0", "MPL-2.0"),
+    ("Released under the ISC License", "ISC"), ("Released under CC0 1.0", "CC0-1.0")])
+def test_usual_wordings_name_one_license(spark, notice, name):
+    found = find_licenses(spark.createDataFrame([(1, f"Some words. {notice}. More words.")], "doc_id long, text string")).collect()
+    assert [(r.license, r.start, r.end) for r in found] == [(name, 12, 12 + len(notice))]
+
+
+def test_full_license_texts_are_told_apart(spark):
+    texts = [(name, wordings[0]) for name, wordings in full_texts().items()]
+    rows = [(i, "Some words. " * 50 + text + " More words." * 50) for i, (_, text) in enumerate(texts)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("license like '%.% text'").collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(texts)]
+    assert all(r.coverage == 1 for r in found)
