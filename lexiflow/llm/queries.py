@@ -10,8 +10,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiflow.llm.decontamination import find_overlaps
 from lexiflow.llm.embedding_links import embedding_components
+from lexiflow.llm.importance import resample_documents
 from lexiflow.llm.language import predict_language, train_language_model
+from lexiflow.llm.lexical_search import rank_documents
 from lexiflow.llm.license_scan import find_licenses
 from lexiflow.llm.mixing import cyclic_weights, mix_sources
 from lexiflow.llm.order_minhash import edit_sensitivity
@@ -104,3 +107,20 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every license notice in the documents, with its place and how much of the notice is there."""
     return find_licenses(_table(spark, base_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark: runs of ten words, or whole shorter items."""
+    found = find_overlaps(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draw a twentieth of the documents, those that read like the benchmark with the best chances."""
+    return resample_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), percent=5, least_words=20)
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), k=10)

@@ -22,3 +22,15 @@ def word_blocks(text: bytes, size: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
         if words := text[start:end].split():
             yield words
         start = end
+
+
+#: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
+PLAIN_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
+
+
+def plain_words(text: bytes | None) -> Iterator[list[bytes]]:
+    """Yield the words of a whole text as ``word_blocks`` does, in lower case and without ASCII punctuation.
+
+    A word is a run of ASCII letters, digits and any characters beyond ASCII. Null has none.
+    """
+    return word_blocks((text or b"").translate(PLAIN_LETTERS))
