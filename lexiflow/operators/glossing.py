@@ -10,7 +10,9 @@ Every step is a join, an aggregate or an array expression over distinct readings
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiflow import config as C
@@ -18,14 +20,16 @@ from lexiflow.functions import cg
 from lexiflow.functions.text import rx, strip_ws
 from lexiflow.operators import corpus as CO
 from lexiflow.operators.lexicon import analysis_index, semantic_tag_map
-from lexiflow.operators.skew import join_split_hot
-from lexiflow.session import checked_broadcast, lookup_join, materialize
+from lexiflow.operators.results import results_of_this_run
+from lexiflow.operators.skew import join_split_hot, lookup_join
+from lexiflow.session import checked_broadcast, materialize
 from lexiflow.sources.lexicon import Lexicon
 
 SPAN = CO.SPAN_KEY
 READING = CO.READING_KEY
 TRANSITIVITY_TAG = rx(r" Gram/[HIT]V ")
-PREFIX_TAG = rx(r" (Prefix/[TA]A) ")
+PERSONS = ("", "1", "2", "3", "4")
+NUMBERS = ("Sg", "Pl")
 
 
 def gloss_lookup(index: DataFrame, lex: Lexicon) -> DataFrame:
@@ -82,70 +86,66 @@ def gloss_candidates(spans: DataFrame, tag_map: DataFrame, config=C.DEFAULT_CONF
     with_cands = with_cands.withColumn("candidates", F.when(
         sense.isNotNull(), F.transform("candidates", lambda key: cg.drop_sense(key, sense))).otherwise(
         F.col("candidates")))
-    with_cands = with_cands.withColumn("prefix", F.regexp_extract("base", PREFIX_TAG, 1))
+    inner = cg.bind(cg.tokens(F.col("base")), lambda toks: F.slice(toks, 2, F.greatest(F.size(toks) - 2, F.lit(0))))
+    dropped = F.get(F.filter(inner, lambda t: t.isin(*C.DROPPABLE_PREFIXES)), F.lit(0))
+    with_cands = with_cands.withColumn("prefix", F.coalesce(dropped, F.lit("")))
     return with_cands.select(*SPAN, "n", "s1", "s2", "prefix",
                              F.posexplode("candidates").alias("rank", "key"))
 
 
-def relaxation_probes(cands: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Probe keys of each candidate through the four cumulative relaxation levels.
+def number_forms(key: Column) -> Column:
+    """``key`` and its forms with other persons and numbers, each distinct one once, in the order they are tried.
+
+    For every target form (singular before plural, then by person), the plain numbers and those of the same
+    person are turned into it, one kind at a time.
+    """
+    def turned(toks, source, target):
+        return cg.joined(F.transform(toks, lambda t, i: F.when((i > 0) & t.startswith(source), F.concat(
+            F.lit(target), F.substr(t, F.lit(len(source) + 1)))).otherwise(t)))
+
+    pairs = [(source, person + number) for number in NUMBERS for person in PERSONS
+             for source in dict.fromkeys([*NUMBERS, *(person + n for n in NUMBERS)])]
+    return cg.bind(cg.tokens(key), lambda toks: F.array_distinct(F.array(cg.joined(toks), *[turned(toks, *pair) for pair in pairs])))
+
+
+def relaxed_keys(cands: DataFrame, lookup: DataFrame) -> list[DataFrame]:
+    """The probes of each relaxation level: span columns, s1, s2, prefix, rank, sub and key.
 
-    Level 0: the key. Level 1: unquoted keys without Gram/HV, Gram/IV, Gram/TV.
-    Level 2: without the droppable prefix. Level 3: an inner N read as Pron,
-    then 40 number/person variants (``sub`` orders them; the first hit wins).
-    All of level 3 keeps the key's first token and names a Pron, so it is left
-    out where no such key of ``lookup`` opens with that token.
+    Level 0 is the key itself, level 1 an unquoted key without Gram/HV, Gram/IV and Gram/TV, level 2 that
+    without the droppable prefix, and level 3 that with an inner N read as Pron, in all ``number_forms`` (``sub``
+    orders them). A level that leaves a key as it was has no probe for it. Level 3 keeps the first token and
+    names a Pron, so it is left out where no such key of ``lookup`` opens with that token.
     """
-    k0 = F.col("key")
-    df = cands.withColumn("_k1", F.when(~k0.startswith('"'), F.regexp_replace(k0, TRANSITIVITY_TAG, " "))
-                          .otherwise(k0))
-    pfx_text = F.concat(F.lit(" "), F.col("prefix"), F.lit(" "))
-    df = df.withColumn("_k2", F.when(F.col("prefix") != "", F.replace(F.col("_k1"), pfx_text, F.lit(" ")))
-                       .otherwise(F.col("_k1")))
-    k2 = F.col("_k2")
-    df = df.withColumn("_k3", F.when(k2.contains(" N ") & ~k2.contains(" Pron "),
-                                     F.replace(k2, F.lit(" N "), F.lit(" Pron "))))
-    pronouns = CO.key_heads(lookup.filter(F.col("key").contains(" Pron "))) \
-        .select(F.col("head").alias("_head"), F.lit(True).alias("_pronoun"))
-    df = lookup_join(df.withColumn("_head", F.regexp_extract("_k3", CO.FIRST_TOKEN, 0)), pronouns, "_head", "left")
-    k3 = F.when(F.col("_pronoun"), F.col("_k3"))
-    variants = [k3]
-    for sgpl in ("Sg", "Pl"):
-        for num in ("", "1", "2", "3", "4"):
-            new = F.lit(f" {num}{sgpl}")
-            variants += [F.replace(k3, F.lit(" Sg"), new), F.replace(k3, F.lit(" Pl"), new),
-                         F.replace(k3, F.lit(f" {num}Sg"), new), F.replace(k3, F.lit(f" {num}Pl"), new)]
-    # a key repeated later in the list can never be the first hit, so each
-    # distinct variant is probed once, numbered by its first position
-    df = df.withColumn("_v3", F.array(*variants))
-    empty = F.array().cast("array<struct<level:int,sub:int,key:string>>")
-
-    def probe(level, sub, key):
-        return F.struct(F.lit(level).alias("level"), F.lit(sub).alias("sub"), key.alias("key"))
-    probes = F.concat(
-        F.array(probe(0, 0, k0)),
-        F.when(~k0.startswith('"'), F.array(probe(1, 0, F.col("_k1")))).otherwise(empty),
-        F.when(F.col("prefix") != "", F.array(probe(2, 0, k2))).otherwise(empty),
-        F.when(k3.isNotNull(), F.transform(F.array_distinct(F.col("_v3")), lambda v: F.struct(
-            F.lit(3).alias("level"), (F.array_position(F.col("_v3"), v) - 1).cast("int").alias("sub"),
-            v.alias("key")))).otherwise(empty),
-    )
-    out = df.select(*SPAN, "s1", "s2", "prefix", "rank", F.explode(probes).alias("p"))
-    return out.select(*SPAN, "s1", "s2", "prefix", "rank", F.col("p.level").alias("level"),
-                      F.col("p.sub").alias("sub"), F.col("p.key").alias("key"))
+    own = [*SPAN, "s1", "s2", "prefix", "rank"]
+    key = F.col("key")
+    keyed = cands.withColumn("_k1", F.when(key.startswith('"'), key).otherwise(F.regexp_replace(key, TRANSITIVITY_TAG, " ")))
+    keyed = keyed.withColumn("_k2", F.when(F.col("prefix") == "", F.col("_k1")).otherwise(
+        F.replace("_k1", F.concat(F.lit(" "), "prefix", F.lit(" ")), F.lit(" "))))
+    plain = [keyed.filter(test).select(*own, F.lit(0).alias("sub"), F.col(name).alias("key"))
+             for name, test in (("key", F.lit(True)), ("_k1", "_k1 <> key"), ("_k2", "_k2 <> _k1"))]
+    noun = F.col("_k2").contains(" N ") & ~F.col("_k2").contains(" Pron ")
+    pronouns = lookup.filter(key.contains(" Pron ")).select(F.substring_index("key", " ", 1).alias("_head")).distinct()
+    read = lookup_join(keyed.filter(noun).withColumn("_head", F.substring_index("_k2", " ", 1)), pronouns, "_head", "left_semi")
+    forms = number_forms(F.replace("_k2", F.lit(" N "), F.lit(" Pron ")))
+    return [*plain, read.select(*own, F.posexplode(forms).alias("sub", "key"))]
 
 
 def match_gloss_sources(cands: DataFrame, lookup: DataFrame) -> DataFrame:
     """Source lexemes of each (span, rank) at its first relaxation level with a hit.
 
+    The levels are probed one after the other, and a later one only for candidates without a hit before.
     Returns span columns, s1, s2, prefix, rank, level, sub, key and lex_id.
     """
-    hits = lookup_join(relaxation_probes(cands, lookup), lookup, "key")
-    w = Window.partitionBy(*SPAN, "rank")
-    first = F.min(F.struct("level", "sub")).over(w)
-    return hits.withColumn("_first", first) \
-        .filter((F.col("level") == F.col("_first.level")) & (F.col("sub") == F.col("_first.sub"))) \
-        .drop("_first")
+    candidate = [*SPAN, "rank"]
+    found = None
+    for level, probes in enumerate(relaxed_keys(materialize(cands), lookup)):
+        if found is not None:
+            probes = lookup_join(probes, found.select(*candidate).distinct(), candidate, "left_anti")
+        hits = lookup_join(probes, lookup, "key")
+        hits = hits.withColumn("_first", F.min("sub").over(Window.partitionBy(*candidate))).filter("sub = _first")
+        hits = materialize(hits.select(*SPAN, "s1", "s2", "prefix", "rank", F.lit(level).alias("level"), "sub", "key", "lex_id"))
+        found = hits if found is None else found.unionByName(hits)
+    return found
 
 
 def translation_targets(lex: Lexicon, tag_map: DataFrame, lang: str) -> DataFrame:
@@ -271,20 +271,24 @@ def annotate_readings(readings: DataFrame, lex: Lexicon, index: DataFrame, tag_m
 
 def gloss_lines(lines: DataFrame, lex: Lexicon, lang: str = "eng", trace: bool = False,
                 index: DataFrame | None = None, tag_map: DataFrame | None = None,
-                config=C.DEFAULT_CONFIG) -> DataFrame:
+                config=C.DEFAULT_CONFIG, keep: Callable[[DataFrame, Callable], DataFrame] | None = None) -> DataFrame:
     """Gloss corpus lines: exactly one output line per input line.
 
     Input (doc_id, line_no, line, ...); extra columns such as a tagging
     ``variant`` are carried through. Adds ``translated`` (at least one span
-    of an eligible line was translated).
+    of an eligible line was translated). ``keep`` may supply results of earlier runs (see
+    ``lexiflow.operators.results``).
     """
     index = index if index is not None else materialize(analysis_index(lex.lexemes))
     tag_map = tag_map if tag_map is not None else materialize(semantic_tag_map(lex.semantic_classes))
     # segmented lines feed both the distinct readings and the join back, so they are
     # written once instead of re-parsed by each of the three reads of the split join
     seg = materialize(CO.segment_lines(lines, "gloss"))
-    readings = CO.distinct_readings(seg)
-    glossed = materialize(annotate_readings(readings, lex, index, tag_map, lang, trace, config))
+
+    def annotate(texts):
+        return annotate_readings(CO.numbered_readings(texts), lex, index, tag_map, lang, trace, config)
+
+    glossed = (keep or results_of_this_run)(CO.reading_texts(seg), annotate)
     joined = join_split_hot(seg, glossed, CO.READING_TEXT)
     line = F.when(F.col("eligible"), F.concat(F.lit("\t"), F.col("glossed"), F.col("suffix"))) \
         .otherwise(F.col("line"))

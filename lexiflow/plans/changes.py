@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.operators.quality import field, is_object, parse_once
-from lexiflow.session import global_row_number, lookup_join, materialize
+from lexiflow.operators.skew import lookup_join
+from lexiflow.session import global_row_number, materialize
 
 
 def export_entries(records: DataFrame) -> DataFrame:

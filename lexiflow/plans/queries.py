@@ -274,7 +274,7 @@ def _gloss_parts(spark, base_dir):
     readings = _readings(spark, base_dir, "gloss")
     lookup = materialize(GL.gloss_lookup(LX.analysis_index(lex.lexemes), lex))
     spans = CO.probe_spans(readings, "gloss", lookup)
-    cands = materialize(GL.gloss_candidates(spans, tag_map))
+    cands = GL.gloss_candidates(spans, tag_map)
     return lex, tag_map, readings, cands, lookup
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.plans.reports import known_lemmas, lemma_frequency
-from lexiflow.session import lookup_join, materialize
+from lexiflow.operators.skew import lookup_join
+from lexiflow.session import materialize
 
 MAX_EDITS = 2
 PIECES = MAX_EDITS + 1

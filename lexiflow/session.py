@@ -72,18 +72,18 @@ def checked_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def lookup_join(big: DataFrame, lookup: DataFrame, on, how: str = "inner", max_rows: int = 200_000) -> DataFrame:
-    """Join a large probe table to a lookup table without ever broadcasting the probes.
-
-    Probe tables are exploded from small inputs, so their size estimates are
-    far too low and the planner could pick them as the broadcast side. The
-    lookup is broadcast when its row count is within ``max_rows``; otherwise
-    both sides are shuffled and sort-merged on the join keys.
-    """
-    n = lookup.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return big.join(F.broadcast(lookup), on, how)
-    return big.hint("merge").join(lookup, on, how)
+BROADCAST_BYTES = 32 << 20
+
+
+def held_bytes(df: DataFrame) -> int:
+    """Bytes that the values of ``df`` take, counted over all rows and not estimated by the planner."""
+    def width(name: str, kind: str):
+        if kind in ("string", "binary"):
+            return F.coalesce(F.octet_length(name), F.lit(0)) + 8
+        if kind.startswith(("array", "struct", "map")):
+            return F.coalesce(F.octet_length(F.to_json(name)), F.lit(0)) + 8
+        return F.lit(8)
+    return df.agg(F.sum(sum(width(name, kind) for name, kind in df.dtypes)).alias("bytes")).first()["bytes"] or 0
 
 
 def global_row_number(df: DataFrame, order_cols: list, name: str = "seq") -> DataFrame:
