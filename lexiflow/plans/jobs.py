@@ -22,6 +22,7 @@ from lexiflow.operators import publish as PB
 from lexiflow.operators import quality as Q
 from lexiflow.operators import tagging as TG
 from lexiflow.operators import versions as V
+from lexiflow.operators.results import ReadingResults
 from lexiflow.session import materialize
 from lexiflow.sources.lexicon import TABLES, Lexicon, lexicon_from_frames
 
@@ -218,21 +219,27 @@ def read_stored_lexicon(spark: SparkSession, store: str, version: str | None = N
 
 
 def annotate_lines(lines: DataFrame, lex: Lexicon, steps: tuple[str, ...] = ("tag",), lang: str = "eng",
-                   trace: bool = False, last_only: bool = False, tables: AnnotationTables | None = None) -> DataFrame:
+                   trace: bool = False, last_only: bool = False, tables: AnnotationTables | None = None,
+                   results: str | None = None, part: str = "0") -> DataFrame:
     """Tag and/or gloss lines; returns (doc_id, line_no, variant, line).
 
     Glossing after tagging glosses every tagging variant as its own line. Both
-    steps use ``tables``, which are built here when not given.
+    steps use ``tables``, which are built here when not given. ``results`` is a folder for this lexicon
+    version that keeps annotated readings: those that it holds are looked up, and the others are added as ``part``.
     """
+    def keep(*way):
+        folder = "-".join([*way, *(["trace"] if trace else [])])
+        return ReadingResults(os.path.join(results, folder), part) if results else None
+
     tables = tables or build_annotation_tables(lex)
     stored = {"index": tables.index, "tag_map": tables.tag_map}
     out = lines.select("doc_id", "line_no", "line")
     if "tag" in steps:
-        out = TG.tag_lines(out, lex, last_only=last_only, trace=trace, **stored)
+        out = TG.tag_lines(out, lex, last_only=last_only, trace=trace, keep=keep("tag", *(["last"] if last_only else [])), **stored)
     else:
         out = out.withColumn("variant", F.lit(0).cast("long"))
     if "gloss" in steps:
-        out = GL.gloss_lines(out, lex, lang=lang, trace=trace, **stored).select("doc_id", "line_no", "variant", "line")
+        out = GL.gloss_lines(out, lex, lang=lang, trace=trace, keep=keep("gloss", lang), **stored).select("doc_id", "line_no", "variant", "line")
     return out.select("doc_id", "line_no", "variant", "line")
 
 

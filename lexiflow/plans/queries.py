@@ -333,7 +333,7 @@ def corpus_annotation_job(spark, base_dir):
 
 def stream_ingest_lines(spark, base_dir):
     out = work_dir(spark, "stream-ingest")
-    return SD.stream_ingest_lines(spark, _path(base_dir, "corpus_docs"), os.path.join(out, "lines"),
+    return SD.stream_ingest_lines(spark, _path(base_dir, "corpus_docs"), os.path.join(out, "ingested"),
                                   os.path.join(out, "checkpoint"))
 
 

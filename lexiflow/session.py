@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +21,19 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "lexiflow",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "lexiflow",
                   extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``shuffle_partitions`` should be two or three times the cluster's cores. Without it a local
+    session has one for each core, and any other keeps the number that it is configured with.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(SESSION_DEFAULTS)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = os.cpu_count()
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
@@ -55,6 +64,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Use ``settings`` for what is planned or started inside the block, and the session's own ones again after it."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, inside the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)

@@ -2,7 +2,8 @@
 
 Documents arrive whole, possibly more than once. The streams de-duplicate on
 ``doc_id`` with Structured Streaming state (one entry per document, far fewer
-than lines), so a redelivered document is dropped however late it comes. Sinks
+than lines), so a redelivered document is dropped however late it comes. That state lies in
+RocksDB on the executors' disks and may outgrow their memory. Sinks
 are checkpointed: a restarted query resumes from its offsets and state, and a
 re-run micro-batch replaces its own output instead of adding to it.
 """
@@ -19,9 +20,14 @@ from lexiflow.operators import corpus as CO
 from lexiflow.operators import lexicon as LX
 from lexiflow.plans.jobs import AnnotationTables, annotate_lines, build_annotation_tables
 from lexiflow.plans.reports import known_lemmas
-from lexiflow.session import materialize
+from lexiflow.session import materialize, session_settings
 from lexiflow.sources.lexicon import Lexicon
 
+ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 DOC_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()),
     T.StructField("source", T.StringType()),
@@ -52,45 +58,60 @@ def distinct_documents(stream: DataFrame) -> DataFrame:
     return stream.select("doc_id", "text", "written_at", "arrived_at").dropDuplicates(["doc_id"])
 
 
-def stream_ingest_lines(spark: SparkSession, docs_path: str, out_path: str, checkpoint: str) -> DataFrame:
-    """Turn arriving documents into numbered lines; returns the ingested table read back.
+def run_stream(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Process all available input; a later run with the same ``checkpoint`` goes on where this one ended."""
+    with session_settings(spark, ON_DISK):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def stream_ingest_lines(spark: SparkSession, docs_path: str, out_path: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Turn arriving documents into numbered lines; returns (doc_id, line_no, line, arrived_at) read back.
 
-    Runs until all available input is processed (``availableNow``). The
-    parquet sink's commit log plus the query checkpoint make the output
-    exactly-once across restarts.
+    The lines of a document are appended once, to ``<out_path>/lines``. A later delivery may have arrived
+    earlier, so every batch that lowers a document's first arrival says so under ``<out_path>/arrivals``, and
+    the earliest counts. Both outputs and their state are exactly-once across restarts.
     """
-    docs = distinct_documents(read_document_stream(spark, docs_path))
-    lines = CO.lines_of_text(docs, extra=["arrived_at"])
-    query = (lines.writeStream.format("parquet").option("path", out_path)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(out_path).select("doc_id", "line_no", "line", "arrived_at")
+    docs = read_document_stream(spark, docs_path, max_files_per_trigger)
+    lines = CO.lines_of_text(docs.select("doc_id", "text").dropDuplicates(["doc_id"]))
+    lines_path, arrivals_path = os.path.join(out_path, "lines"), os.path.join(out_path, "arrivals")
+    run_stream(spark, lines.writeStream.format("parquet").option("path", lines_path).outputMode("append"),
+               os.path.join(checkpoint, "lines"))
+
+    def lowered(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(arrivals_path, f"batch={batch_id}"))
+
+    first = docs.groupBy("doc_id").agg(F.min("arrived_at").alias("arrived_at"))
+    run_stream(spark, first.writeStream.foreachBatch(lowered).outputMode("update"), os.path.join(checkpoint, "arrivals"))
+    earliest = spark.read.parquet(arrivals_path).groupBy("doc_id").agg(F.min("arrived_at").alias("arrived_at"))
+    return spark.read.parquet(lines_path).join(earliest, "doc_id").select("doc_id", "line_no", "line", "arrived_at")
 
 
 def annotate_stream(spark: SparkSession, docs_path: str, lex: Lexicon, out_path: str, checkpoint: str,
-                    steps: tuple[str, ...] = ("tag",), lang: str = "eng",
-                    tables: AnnotationTables | None = None) -> DataFrame:
+                    steps: tuple[str, ...] = ("tag",), lang: str = "eng", tables: AnnotationTables | None = None,
+                    max_files_per_trigger: int | None = None, results: str | None = None) -> DataFrame:
     """Tag and/or gloss documents as they arrive; returns all annotated lines read back.
 
     Each micro-batch of new documents is split into lines and annotated with
     the batch jobs against one pinned lexicon; its output goes to its own
     ``batch=<id>`` folder with overwrite, so a retried batch replaces itself.
-    The analysis index is read from ``tables``, or built once before the stream starts.
+    The analysis index is read from ``tables``, or built once before the stream starts. Annotated readings are
+    kept in ``results`` (by default beside the checkpoint), so a batch annotates only readings that
+    none before it had. A new lexicon version needs another folder.
     """
     tables = tables or build_annotation_tables(lex)
-    docs = distinct_documents(read_document_stream(spark, docs_path))
+    results = results or checkpoint.rstrip("/") + "-readings"
+    docs = distinct_documents(read_document_stream(spark, docs_path, max_files_per_trigger))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         lines = CO.lines_of_text(batch.select("doc_id", "text"))
-        annotated = annotate_lines(lines, lex, steps, lang, tables=tables)
+        annotated = annotate_lines(lines, lex, steps, lang, tables=tables, results=results, part=str(batch_id))
         annotated.repartitionByRange("doc_id", "line_no", "variant") \
             .sortWithinPartitions("doc_id", "line_no", "variant") \
             .write.mode("overwrite").parquet(os.path.join(out_path, f"batch={batch_id}"))
 
-    query = (docs.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_stream(spark, docs.writeStream.foreachBatch(process), checkpoint)
     return spark.read.parquet(out_path).select("doc_id", "line_no", "variant", "line")
 
 
@@ -121,9 +142,7 @@ def new_word_watch(spark: SparkSession, docs_path: str, lex: Lexicon, out_path:
             F.sum("n_readings").alias("n_readings")).join(known, "lemma", "left_anti") \
             .write.mode("overwrite").parquet(os.path.join(out_path, f"batch={batch_id}"))
 
-    query = (docs.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_stream(spark, docs.writeStream.foreachBatch(process), checkpoint)
     return spark.read.parquet(out_path).groupBy("lemma").agg(
         F.min("first").alias("first"), F.sum("n_docs").alias("n_docs"), F.sum("n_readings").alias("n_readings")) \
         .select("lemma", F.col("first.written_at").alias("first_written"), F.col("first.doc_id").alias("first_doc_id"),
