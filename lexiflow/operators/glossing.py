@@ -289,9 +289,14 @@ def gloss_lines(lines: DataFrame, lex: Lexicon, lang: str = "eng", trace: bool =
         return annotate_readings(CO.numbered_readings(texts), lex, index, tag_map, lang, trace, config)
 
     glossed = (keep or results_of_this_run)(CO.reading_texts(seg), annotate)
-    joined = join_split_hot(seg, glossed, CO.READING_TEXT)
+    extra = [c for c in lines.columns if c not in ("doc_id", "line_no", "line")]
+    return with_glosses(seg, glossed, extra)
+
+
+def with_glosses(segmented: DataFrame, glossed: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Segmented lines with the glosses of their readings: (doc_id, line_no, *extra, line, eligible, translated)."""
+    joined = join_split_hot(segmented, glossed, CO.READING_TEXT)
     line = F.when(F.col("eligible"), F.concat(F.lit("\t"), F.col("glossed"), F.col("suffix"))) \
         .otherwise(F.col("line"))
-    extra = [c for c in lines.columns if c not in ("doc_id", "line_no", "line")]
-    return joined.select("doc_id", "line_no", *extra, line.alias("line"), "eligible",
+    return joined.select("doc_id", "line_no", *(extra or []), line.alias("line"), "eligible",
                          (F.coalesce(F.col("n_translated"), F.lit(0)) > 0).alias("translated"))

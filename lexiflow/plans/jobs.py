@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexiflow.functions.cg import is_gloss_eligible
 from lexiflow.operators import corpus as CO
 from lexiflow.operators import glossing as GL
 from lexiflow.operators import lexicon as LX
@@ -25,6 +26,7 @@ from lexiflow.operators import versions as V
 from lexiflow.operators.results import ReadingResults
 from lexiflow.session import materialize
 from lexiflow.sources.lexicon import TABLES, Lexicon, lexicon_from_frames
+from lexiflow.sources.text_files import read_text_lines, write_text_lines
 
 
 class ExportInvalid(RuntimeError):
@@ -259,6 +261,19 @@ def corpus_annotation_job(lines: DataFrame, lex: Lexicon, out_path: str, steps:
     return lines.sparkSession.read.parquet(out_path)
 
 
+def gloss_text_files(spark: SparkSession, path: str, lex: Lexicon, out_path: str, lang: str = "eng",
+                     tables: AnnotationTables | None = None) -> DataFrame:
+    """Gloss the text files under ``path`` and write glossed text under ``out_path``, line for line.
+
+    Returns the lines read: (file, line_no, line, gloss_eligible). See ``lexiflow.sources.text_files`` for both sides.
+    """
+    lines = materialize(read_text_lines(spark, path))
+    tables = tables or build_annotation_tables(lex)
+    glossed = GL.gloss_lines(lines.withColumnRenamed("file", "doc_id"), lex, lang, index=tables.index, tag_map=tables.tag_map)
+    write_text_lines(glossed.withColumnRenamed("doc_id", "file"), out_path)
+    return lines.withColumn("gloss_eligible", is_gloss_eligible(F.col("line")))
+
+
 def tag_coverage_by_document(lines: DataFrame, lex: Lexicon) -> DataFrame:
     """Per document: readings, readings the tagger labelled, readings left without a sense."""
     tagged = TG.tag_lines(CO.distinct_lines(lines), lex, with_status=True) \
