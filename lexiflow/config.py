@@ -67,6 +67,10 @@ WORD_CLASS_POS = {
     "Part": "Part", "Prep": "Prep",
 }
 
+# The catalogues of languages and grammatical genders, which no table holds.
+LANGUAGES = ("kal", "eng", "dan", "lat", "fra", "deu")
+GENDERS = ("c", "n", "m", "f")
+
 # Semantic class sentinels.
 UNKNOWN_CLASS = "UNK"
 LIBRARY_CLASS = "meta-cat-lib"

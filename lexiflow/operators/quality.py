@@ -9,6 +9,8 @@ back, not with a window holding all rows of one key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -175,47 +177,58 @@ def check_references(records: DataFrame) -> DataFrame:
     return wc.select(cols).unionByName(val.select(cols)).unionByName(sems.select(cols)).unionByName(dom.select(cols))
 
 
-def validate_export(records: DataFrame) -> DataFrame:
+REFERENCE_RULES = ("unknown_word_class", "unknown_valence", "unknown_semantic_class", "unknown_domain")
+MISSING_DATASET = "missing_dataset"
+
+
+def missing_datasets(records: DataFrame) -> DataFrame:
+    """The required datasets that an export has no record of: (export_id, dataset)."""
+    held = records.groupBy("export_id").agg(F.collect_set("dataset").alias("held"))
+    required = F.array(*[F.lit(name) for name in REQUIRED_DATASETS])
+    return held.select("export_id", F.explode(F.array_except(required, "held")).alias("dataset"))
+
+
+def export_diagnostics(records: DataFrame) -> DataFrame:
+    """All fault rows of every export in one shape: (export_id, dataset, rule, key, detail).
+
+    Structural faults come first: missing datasets, faulty entries and faulty catalogue keys. References are
+    checked only in exports without any of these, so every row is a fault by itself.
+    """
+    records = parse_once(records)
+    missing = missing_datasets(records).select("export_id", "dataset", F.lit(MISSING_DATASET).alias("rule"),
+                                               F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("detail"))
+    entries = check_entries(records).filter(F.col("rule") != "no_entries").select(
+        "export_id", F.lit("lexicon").alias("dataset"), "rule", F.col("rec_id").cast("string").alias("key"), F.col("entry_id").alias("detail"))
+    keys = check_catalog_keys(records).select("export_id", "dataset", "rule", F.col("rec_id").cast("string").alias("key"),
+                                              F.col("key_value").alias("detail"))
+    structural = materialize(missing.unionByName(entries).unionByName(keys))
+    sound = records.join(structural.select("export_id").distinct(), "export_id", "left_anti")
+    references = check_references(sound).select("export_id", F.lit("lexicon").alias("dataset"), "rule",
+                                                F.col("entry_id").alias("key"), F.col("value").alias("detail"))
+    return structural.unionByName(references)
+
+
+def validate_export(records: DataFrame, faults: DataFrame | None = None) -> DataFrame:
     """Per export: staged verdict with error and record counts.
 
-    Structural faults (missing datasets, entry faults, catalogue key faults)
-    come first; reference checks count only when no structural fault exists.
+    ``faults`` are the rows of ``export_diagnostics``, which decide; they are found here when not given.
     """
     records = parse_once(records)
-    exports = records.select("export_id").distinct()
+    faults = faults if faults is not None else export_diagnostics(records)
     counts = records.groupBy("export_id").agg(*[
         F.sum(F.when(F.col("dataset") == ds, 1).otherwise(0)).cast("long").alias(f"n_{ds}")
         for ds in REQUIRED_DATASETS])
-    n_missing = sum(F.when(F.col(f"n_{ds}") == 0, 1).otherwise(0) for ds in REQUIRED_DATASETS)
-    entry_faults = check_entries(records).filter(F.col("rule") != "no_entries").groupBy("export_id") \
-        .agg(F.count(F.lit(1)).alias("_ef"))
-    key_faults = check_catalog_keys(records).groupBy("export_id").agg(F.count(F.lit(1)).alias("_kf"))
-    ref_faults = check_references(records).groupBy("export_id").agg(F.count(F.lit(1)).alias("_rf"))
-    out = exports.join(counts, "export_id", "left").join(entry_faults, "export_id", "left") \
-        .join(key_faults, "export_id", "left").join(ref_faults, "export_id", "left") \
-        .fillna(0, ["_ef", "_kf", "_rf"])
-    out = out.withColumn("n_missing", n_missing.cast("long")) \
-        .withColumn("n_structural", (F.col("n_missing") + F.col("_ef") + F.col("_kf")).cast("long"))
-    out = out.withColumn("n_reference", F.when(F.col("n_structural") == 0, F.col("_rf")).otherwise(0).cast("long"))
-    return out.select(
+    reference = F.col("rule").isin(*REFERENCE_RULES)
+    found = faults.groupBy("export_id").agg(
+        F.count_if(F.col("rule") == MISSING_DATASET).alias("n_missing"), F.count_if(~reference).alias("n_structural"),
+        F.count_if(reference).alias("n_reference"))
+    return counts.join(found, "export_id", "left").fillna(0, ["n_missing", "n_structural", "n_reference"]).select(
         "export_id", "n_missing", "n_structural", "n_reference",
         ((F.col("n_structural") + F.col("n_reference")) == 0).alias("valid"),
         F.col("n_lexicon").alias("n_entries"), "n_word_classes", "n_semantic_classes", "n_valence_frames",
         F.col("n_domains"))
 
 
-def export_diagnostics(records: DataFrame) -> DataFrame:
-    """All fault rows of an export in one shape: (export_id, dataset, rule, key, detail)."""
-    records = parse_once(records)
-    e = check_entries(records).select("export_id", F.lit("lexicon").alias("dataset"), "rule",
-                                      F.col("rec_id").cast("string").alias("key"), F.col("entry_id").alias("detail"))
-    k = check_catalog_keys(records).select("export_id", "dataset", "rule", F.col("rec_id").cast("string").alias("key"),
-                                           F.col("key_value").alias("detail"))
-    r = check_references(records).select("export_id", F.lit("lexicon").alias("dataset"), "rule",
-                                         F.col("entry_id").alias("key"), F.col("value").alias("detail"))
-    return e.unionByName(k).unionByName(r)
-
-
 # ---------------------------------------------------------------------------
 # Q5, Q6: lexicon tables
 # ---------------------------------------------------------------------------
@@ -241,69 +254,63 @@ NOT_NULL = {
 }
 
 
-def _key_text(cols: list[str]) -> Column:
-    return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+# Foreign keys: the column, the catalogue column that must hold it, and values that refer to nothing.
+FOREIGN_KEYS = {
+    "lexemes": [("lex_wordclass", ("word_classes", "wc_class"), ()), ("lex_semclass", ("semantic_classes", "sem_code"), ()),
+                ("lex_sem2", ("semantic_classes", "sem_code"), ()), ("lex_valence", ("valence_frames", "val_id"), ("0",)),
+                ("lex_register", ("subject_domains", "dom_id"), C.NO_DOMAIN_REGISTERS), ("lex_gender", None, C.GENDERS)],
+    "lexeme_attrs": [("lex_id", ("lexemes", "lex_id"), ())],
+    "lexeme_links": [("lex_id", ("lexemes", "lex_id"), ()), ("lex_syn", ("lexemes", "lex_id"), ())],
+}
+
 
+def _constraint_values(df: DataFrame, table: str) -> DataFrame:
+    """One row per row of a table and constraint to check, with the constrained value as text.
 
-def _finding(df: DataFrame, table: str, kind: str, cols: list[str], key_cols: list[str], severity: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(kind).alias("constraint_kind"),
-                     F.lit(",".join(cols)).alias("column_names"), _key_text(key_cols).alias("key"),
-                     F.lit(severity).alias("severity"))
+    NOT NULL columns give a row only where they are null.
+    """
+    def check(kind, cols, value, severity="error"):
+        return F.struct(F.lit(kind).alias("constraint_kind"), F.lit(",".join(cols)).alias("column_names"),
+                        value.alias("value"), F.lit(severity).alias("severity"))
 
+    def unique(kind, cols):
+        return check(kind, cols, F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}))
 
-def _repeated(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Every row whose key value occurs more than once (null keys compare as values)."""
-    keyed = df.withColumn("_k", F.struct(*cols))
-    counts = keyed.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    return keyed.join(counts, keyed["_k"].eqNullSafe(counts["_k"]), "left_semi")
+    checks = [F.when(F.col(c).isNull(), check("not_null", [c], F.lit(""))) for c in NOT_NULL[table]]
+    checks += [unique("primary_key", PRIMARY_KEYS[table])] + [unique("unique", cols) for cols in UNIQUE_KEYS.get(table, [])]
+    for column, _, none in FOREIGN_KEYS.get(table, []):
+        value = F.col(column).cast("string")
+        used = value.isNotNull() & ~value.isin(*none) if none else value.isNotNull()
+        checks.append(F.when(used, check("foreign_key", [column], value, "warning")))
+    key = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in PRIMARY_KEYS[table]])
+    return df.select(F.lit(table).alias("table_name"), key.alias("key"),
+                     F.explode(F.filter(F.array(*checks), lambda c: c.isNotNull())).alias("c")).select("table_name", "key", "c.*")
 
 
 def check_constraints(lex: Lexicon) -> DataFrame:
     """Declared-constraint violations (after defaults):
-    (table_name, constraint_kind, column_names, key, severity)."""
+    (table_name, constraint_kind, column_names, key, severity).
+
+    The values of all constraints stand in one long table, written in one pass over the lexicon. Repeated keys
+    are one count over it, and dangling references one anti join with all catalogue values.
+    """
     tables = lex.tables()
-    parts = []
-    for table, cols in NOT_NULL.items():
-        pk = PRIMARY_KEYS[table]
-        for c in cols:
-            parts.append(_finding(tables[table].filter(F.col(c).isNull()), table, "not_null", [c], pk, "error"))
-    for table, pk in PRIMARY_KEYS.items():
-        parts.append(_finding(_repeated(tables[table], pk), table, "primary_key", pk, pk, "error"))
-    for table, keys in UNIQUE_KEYS.items():
-        for cols in keys:
-            parts.append(_finding(_repeated(tables[table], cols), table, "unique", cols, PRIMARY_KEYS[table], "error"))
-
-    lx = lex.lexemes
-    wc = checked_broadcast(lex.word_classes.select(F.col("wc_class").alias("lex_wordclass")).distinct())
-    sem = checked_broadcast(lex.semantic_classes.select(F.col("sem_code").alias("_code")).distinct())
-    val = checked_broadcast(lex.valence_frames.select(F.col("val_id").alias("lex_valence")).distinct())
-    fk = [
-        ("lex_wordclass", lx.filter(F.col("lex_wordclass").isNotNull()).join(wc, "lex_wordclass", "left_anti")),
-        ("lex_semclass", lx.filter(F.col("lex_semclass").isNotNull())
-         .join(sem, F.col("lex_semclass") == F.col("_code"), "left_anti")),
-        ("lex_sem2", lx.filter(F.col("lex_sem2").isNotNull()).join(sem, F.col("lex_sem2") == F.col("_code"),
-                                                                   "left_anti")),
-        ("lex_valence", lx.filter(F.col("lex_valence").isNotNull() & (F.col("lex_valence") != 0))
-         .join(val, "lex_valence", "left_anti")),
-    ]
-    for col, rows in fk:
-        parts.append(_finding(rows, "lexemes", "foreign_key", [col], ["lex_id"], "warning"))
-    reg = LX.attach_domain(lx.select("lex_id", "lex_register").filter(F.col("lex_register").isNotNull()),
-                           lex.domains).filter("is_unknown")
-    parts.append(_finding(reg, "lexemes", "foreign_key", ["lex_register"], ["lex_id"], "warning"))
-    ids = lx.select("lex_id").distinct()
-    parts.append(_finding(lex.attrs.filter(F.col("lex_id").isNotNull()).join(ids, "lex_id", "left_anti"),
-                          "lexeme_attrs", "foreign_key", ["lex_id"], ["lex_id"], "warning"))
-    links = lex.links
-    parts.append(_finding(links.filter(F.col("lex_id").isNotNull()).join(ids, "lex_id", "left_anti"),
-                          "lexeme_links", "foreign_key", ["lex_id"], ["lex_id", "lex_syn"], "warning"))
-    parts.append(_finding(links.filter(F.col("lex_syn").isNotNull())
-                          .join(ids.withColumnRenamed("lex_id", "lex_syn"), "lex_syn", "left_anti"),
-                          "lexeme_links", "foreign_key", ["lex_syn"], ["lex_id", "lex_syn"], "warning"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    values = materialize(reduce(DataFrame.unionByName, (_constraint_values(tables[name], name) for name in PRIMARY_KEYS)))
+    constraint = ["table_name", "constraint_kind", "column_names", "value"]
+    keys = values.filter(F.col("constraint_kind").isin("primary_key", "unique"))
+    repeated = keys.groupBy(*constraint).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    users: dict[tuple[str, str], list[tuple[str, str]]] = {}
+    for table, keyed in FOREIGN_KEYS.items():
+        for column, known, _ in keyed:
+            if known:
+                users.setdefault(known, []).append((table, column))
+    catalogues = [tables[table].select(F.explode(F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_names"))
+                                                          for t, c in used])).alias("u"), F.col(column).cast("string").alias("value"))
+                  for (table, column), used in users.items()]
+    known = reduce(DataFrame.unionByName, catalogues).select("u.*", "value").distinct()
+    dangling = values.filter("constraint_kind = 'foreign_key'").join(known, ["table_name", "column_names", "value"], "left_anti")
+    found = values.filter("constraint_kind = 'not_null'").unionByName(keys.join(repeated, constraint, "left_semi")).unionByName(dangling)
+    return found.select("table_name", "constraint_kind", "column_names", "key", "severity")
 
 
 def source_warnings(lex: Lexicon) -> DataFrame:

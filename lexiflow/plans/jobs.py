@@ -24,7 +24,7 @@ from lexiflow.operators import quality as Q
 from lexiflow.operators import tagging as TG
 from lexiflow.operators import versions as V
 from lexiflow.operators.results import ReadingResults
-from lexiflow.session import materialize
+from lexiflow.session import materialize, stored_names
 from lexiflow.sources.lexicon import TABLES, Lexicon, lexicon_from_frames
 from lexiflow.sources.text_files import read_text_lines, write_text_lines
 
@@ -39,9 +39,14 @@ class ExportInvalid(RuntimeError):
 
 def read_export_records(spark: SparkSession, path: str, export_id: int = 1,
                         meta: PB.ExportMeta | None = None) -> DataFrame:
-    """Read a written export back as records (rec_id, export_id, dataset, body)."""
-    parts = []
+    """Read a written export back as records (rec_id, export_id, dataset, body).
+
+    A dataset without a folder has no records, which validation reports as a fault.
+    """
+    parts = [spark.createDataFrame([], "dataset string, body string")]
     for name in PB.DATASETS:
+        if stored_names(spark, os.path.join(path, name)) is None:
+            continue
         text = spark.read.text(os.path.join(path, name)).select(F.lit(name).alias("dataset"),
                                                                  F.col("value").alias("body"))
         parts.append(text)
@@ -73,9 +78,9 @@ def dictionary_export(lex: Lexicon, path: str, meta: PB.ExportMeta, compress: bo
     shards = PB.shard_by_initial(datasets["lexicon"], os.path.join(path, "by-letter"), meta)
     shard_counts = shards.groupBy("shard").agg(F.count(F.lit(1)).alias("n_records"))
     records = Q.parse_once(read_export_records(spark, path, 1, meta))
-    verdict = Q.validate_export(records).first()
+    diagnostics = materialize(Q.export_diagnostics(records))
+    verdict = Q.validate_export(records, diagnostics).first()
     valid = bool(verdict["valid"]) if verdict is not None else False
-    diagnostics = Q.export_diagnostics(records)
     diagnostics.write.mode("overwrite").parquet(os.path.join(path, "_diagnostics"))
     if valid:
         PB.write_manifest(spark, path, counts, meta)
@@ -91,7 +96,7 @@ def validate_and_report(records: DataFrame, path: str) -> DataFrame:
     """Verdict per export; the fault rows behind it are written to ``path``."""
     parsed = Q.parse_once(records)
     Q.export_diagnostics(parsed).write.mode("overwrite").parquet(path)
-    return Q.validate_export(parsed)
+    return Q.validate_export(parsed, records.sparkSession.read.parquet(path))
 
 
 EXPORT_BLOCK = 10_000
@@ -107,7 +112,8 @@ def release_exports(records: DataFrame, path: str) -> DataFrame:
     """
     spark = records.sparkSession
     parsed = Q.parse_once(records)
-    verdicts = Q.validate_export(parsed).select(
+    faults = materialize(Q.export_diagnostics(parsed))
+    verdicts = Q.validate_export(parsed, faults).select(
         "export_id", "valid", (F.col("n_structural") + F.col("n_reference")).alias("n_faults"),
         F.when(F.col("valid"), F.col("export_id")).alias("_valid_id"),
         F.floor(F.col("export_id") / EXPORT_BLOCK).alias("_block"))
@@ -120,7 +126,7 @@ def release_exports(records: DataFrame, path: str) -> DataFrame:
     released = materialize(verdicts.withColumn("_live", F.max("_valid_id").over(in_block)).join(blocks, "_block").select(
         "export_id", "valid", "n_faults", F.coalesce("_live", "_before").alias("live_export_id")))
     held_back = released.filter(~F.col("valid")).select("export_id")
-    Q.export_diagnostics(parsed.join(held_back, "export_id", "left_semi")) \
+    faults.join(held_back, "export_id", "left_semi") \
         .write.mode("overwrite").parquet(os.path.join(path, "held_back"))
     live = released.agg(F.max("live_export_id")).first()[0]
     if live is not None:
@@ -152,6 +158,15 @@ def store_annotation_tables(lex: Lexicon, store: str, version: str) -> None:
         .write.mode("overwrite").json(os.path.join(store, "index", "current"))
 
 
+def versioned_index(lex: Lexicon, tables: dict[str, DataFrame], store: str, now: dt.datetime) -> DataFrame:
+    """Store the lexicon's tables and its analysis index as one version; return the index read back."""
+    spark = lex.lexemes.sparkSession
+    digest = V.combined_digest(V.table_fingerprint(tables)).first()["digest"]
+    V.snapshot_if_changed(spark, spark.createDataFrame([], V.LOG_SCHEMA), tables, digest, now, store,
+                          lambda version: store_annotation_tables(lex, store, version))
+    return read_stored_lexicon(spark, store, load_time=now)[2].index.select("key", "lex_id", "origin")
+
+
 def lexicon_refresh(lex: Lexicon, log: DataFrame, store: str, now: dt.datetime,
                     raw: dict[str, DataFrame] | None = None) -> DataFrame:
     """Audit the loaded lexicon, version it when changed, rebuild the tag map and index.

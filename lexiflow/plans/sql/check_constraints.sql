@@ -26,6 +26,8 @@ UNION ALL SELECT 'lexemes', 'foreign_key', 'lex_sem2', key, 'warning' FROM k
   WHERE lex_sem2 NOT IN (SELECT sem_code FROM semantic_classes WHERE sem_code IS NOT NULL)
 UNION ALL SELECT 'lexemes', 'foreign_key', 'lex_valence', key, 'warning' FROM k
   WHERE lex_valence <> 0 AND lex_valence NOT IN (SELECT val_id FROM valence_frames WHERE val_id IS NOT NULL)
+UNION ALL SELECT 'lexemes', 'foreign_key', 'lex_gender', coalesce(lex_id::VARCHAR, ''), 'warning' FROM lexemes
+  WHERE lex_gender NOT IN ('c', 'n', 'm', 'f')
 UNION ALL SELECT 'lexemes', 'foreign_key', 'lex_register', key, 'warning' FROM k
   WHERE lex_register NOT IN ('0', 'nnn', '')
     AND lex_register NOT IN (SELECT dom_id::VARCHAR FROM subject_domains WHERE dom_id IS NOT NULL)

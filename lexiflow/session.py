@@ -77,6 +77,13 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def stored_names(spark: SparkSession, path: str) -> list[str] | None:
+    """Names in a folder of any store that Spark reads; None if there is no such folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in files.listStatus(folder)) if files.exists(folder) else None
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, inside the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
