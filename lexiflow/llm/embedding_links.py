@@ -54,21 +54,36 @@ def nearest_filters(vector: np.ndarray, codewords: int, slack: float) -> np.ndar
     return np.sort(i[a] * len(books[1]) + j[b])
 
 
+def cap_width(dimensions: int) -> float:
+    """How far below its nearest filter the cap of a vector reaches.
+
+    The products of a vector and random directions lie the closer together, the more dimensions it has. A cap
+    that narrows with their root keeps about as many filters, and as many of the true pairs.
+    """
+    return 0.32 / np.sqrt(dimensions)
+
+
+def filter_codewords(rows: int) -> int:
+    """Codewords for a number of vectors: a power of two, such that no more than about 64 vectors come to each filter's row."""
+    return max(1024, 1 << int(np.ceil(np.log2(max(1, rows / 64)) / 2)))
+
+
 def embedding_components(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", label: str = "label",
-                         least: float = 0.98, codewords: int = 1024, slack: float = 0.04) -> DataFrame:
+                         least: float = 0.98, codewords: int | None = None, slack: float | None = None) -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``least``, and group what links connect.
 
     Equal vectors of a label are one node with a number of copies. Nodes that lie in the cap of the
     same filter meet, in cells of bounded size, and their cosine is computed in double
-    precision. A pair counts only under the first filter that both share. With the default
-    code, no pair in 20,000 at a cosine of exactly 0.98 shared no filter; a larger
+    precision. A pair counts only under the first filter that both share. ``codewords`` grow with the
+    number of vectors and ``slack`` falls with their dimensions, unless given. With these
+    defaults, no pair in 20,000 at a cosine of exactly 0.98 shared no filter; a larger
     ``slack`` finds more at more cost, and is needed for a smaller ``least``.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id reachable) and ``kept`` (whether that is its own). Rows with a
     null label or id, and vectors that are null, empty, zero or hold null or non-finite
-    numbers, link with nothing. Vectors of different lengths never link. Rows may repeat, but
-    an id names one vector only.
+    numbers, link with nothing. Vectors of different lengths never link. An id names one vector only; a row that repeats
+    it counts as another vector in ``n_links``. An empty table gives an empty result.
     """
 
     @F.pandas_udf("binary")
@@ -77,7 +92,7 @@ def embedding_components(vectors: DataFrame, vec_id: str = "vec_id", embedding:
 
     @F.pandas_udf("array<long>")
     def filters(values: pd.Series) -> pd.Series:
-        return pd.Series([nearest_filters(unit(v), codewords, slack) for v in values])
+        return pd.Series([nearest_filters(unit(v), words, cap_width(len(v)) if slack is None else slack) for v in values])
 
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(label).alias("label"),
                           F.col(embedding).cast("array<double>").alias("embedding"))
@@ -85,6 +100,7 @@ def embedding_components(vectors: DataFrame, vec_id: str = "vec_id", embedding:
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("content").isNotNull()
     nodes = marked.where(usable).groupBy("label", "content").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
     nodes = materialize(nodes)
+    words = codewords or filter_codewords(nodes.count())
     own = (rows.join(nodes, (F.col("vec_id") == F.col("node")) & rows["label"].eqNullSafe(nodes["label"])).dropDuplicates(["node"])
            .select("node", rows["label"], "copies", "embedding", F.size("embedding").alias("size")))
     coded = materialize(own.withColumn("filters", filters("embedding")))

@@ -51,12 +51,17 @@ def subword_counts(text: str, buckets: int) -> np.ndarray | None:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Scores of every hash bucket for every language, and how far to trust the result."""
+    """Scores of every hash bucket for every language, and how far to trust the result.
+
+    ``usual`` is the logarithm of the share that each bucket has in texts of each language. A text whose pieces are rarer
+    in its likeliest language than ``least``, on average, is in none of them.
+    """
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
+    usual: np.ndarray
     least: float
 
     def probabilities(self, counts: np.ndarray) -> np.ndarray:
@@ -69,7 +74,8 @@ class LanguageModel:
             return UNKNOWN, 0.0, True
         chances = self.probabilities(counts)
         best = int(chances.argmax())
-        return self.languages[best], float(min(1.0, chances[best])), bool(chances[best] < self.least)
+        familiar = counts @ self.usual[:, best] / counts.sum()
+        return self.languages[best], float(min(1.0, chances[best])), bool(familiar < self.least)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -78,17 +84,19 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-                         per_language: int = 600, max_languages: int = 300, buckets: int = 1 << 14,
-                         dimensions: int = 16, passes: int = 12, false_rejections: float = 0.0005,
+                         per_language: int = 1000, max_languages: int = 300, buckets: int = 1 << 14,
+                         dimensions: int = 16, passes: int = 12, false_rejections: float = 0.001,
                          seed: int = 7) -> LanguageModel:
     """Fit a model on a bounded sample of the rows that name a language.
 
     The sample holds about ``per_language`` documents of each of the ``max_languages`` most
     frequent languages. Tasks turn whole texts into bucket counts, so the size of a text
-    does not matter to the driver. A fifth of the sample is kept out of training: it sets
-    the temperature of the softmax and the probability below which a text is rejected, so
-    that at most the share ``false_rejections`` of known texts would be. ``buckets`` is a
-    power of two. Without any labelled text the model knows no language and rejects all.
+    does not matter to the driver. Two fifths of the sample are kept out of training: they set
+    the temperature of the softmax and how unusual a text may be before it is rejected, so
+    that at most the share ``false_rejections`` of known texts would be. Texts that the model takes for another
+    language than their label says are left out of that limit, since most are labelled wrongly or mix
+    languages. ``buckets`` is a power of two. Without any labelled text the model knows no language and rejects all.
+    Null and blank texts are not learned from. Repeated rows count each; the order of rows makes no difference.
     """
 
     @F.pandas_udf("bucket binary, share binary")
@@ -106,7 +114,7 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     languages = sorted(rows["lang"].unique())
     target = np.searchsorted(languages, rows["lang"]) if languages else np.zeros(0, dtype=int)
     rng = np.random.default_rng(seed)
-    held_out = rng.random(len(rows)) < 0.2
+    held_out = rng.random(len(rows)) < 0.4
     features = [(np.frombuffer(at, np.int32), np.frombuffer(share, np.float32))
                 for at, share in zip(rows["bucket"], rows["share"], strict=True)]
     embeddings = rng.normal(0, 1, (buckets, dimensions)).astype(np.float32)
@@ -128,14 +136,24 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
                 value -= rate * step / np.sqrt(square)
     check = np.flatnonzero(held_out)
     weights = embeddings @ softmax
-    temperature, least = 1.0, 0.0
+    usual = np.full((buckets, len(languages)), 1e-3 / buckets)
+    for i in np.flatnonzero(~held_out):
+        at, share = features[i]
+        usual[at, target[i]] += share
+    usual = np.log(usual / usual.sum(axis=0)).astype(np.float32)
+    temperature, least = 1.0, -np.inf
     if len(check):
-        scores = np.concatenate([_dense([features[i] for i in part], buckets) @ weights + bias
-                                 for part in np.array_split(check, -(-len(check) // 256))])
+        scores, familiar = [], []
+        for part in np.array_split(check, -(-len(check) // 256)):
+            x = _dense([features[i] for i in part], buckets)
+            scores.append(x @ weights + bias)
+            familiar.append((x @ usual)[np.arange(len(part)), target[part]])
+        scores, familiar = np.concatenate(scores), np.concatenate(familiar)
         true = np.arange(len(check)), target[check]
         temperature = float(min(np.geomspace(0.1, 10, 81), key=lambda t: -np.log(_softmax(scores / t)[true] + 1e-12).sum()))
-        least = float(np.quantile(_softmax(scores / temperature).max(axis=1), false_rejections, method="lower"))
-    return LanguageModel([str(x) for x in languages], weights.astype(np.float32), bias, temperature, min(least, 0.5))
+        right = familiar[scores.argmax(axis=1) == target[check]]
+        least = float(np.quantile(right, false_rejections, method="lower")) if len(right) else -np.inf
+    return LanguageModel([str(x) for x in languages], weights.astype(np.float32), bias, temperature, usual, least)
 
 
 def _dense(features: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> np.ndarray:
@@ -149,7 +167,8 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: Column | str =
     """Column function: struct (lang, score, rejected) of whole texts.
 
     ``score`` is the calibrated probability of ``lang``. Null texts and texts without a
-    letter get the language ``und``, score 0, and are rejected. The model reaches the tasks
+    letter get the language ``und``, score 0, and are rejected. Equal texts get equal results, and of equally
+    likely languages the first in alphabetical order is taken. The model reaches the tasks
     as a broadcast of buckets times languages, which its parameters bound.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -163,5 +182,8 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: Column | str =
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Drop the documents whose language the model rejects; the others keep all their columns."""
+    """Drop the documents whose language the model rejects; the others keep all their columns.
+
+    Null texts and texts without a letter go, as no language is known for them. Repeated rows stay or go together.
+    """
     return docs.where(~predict_language(docs, model, text)["rejected"])

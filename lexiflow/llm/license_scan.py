@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import islice
 from math import ceil
 
 import pyarrow as pa
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from lexiflow.llm import license_notices
 
 WORD = re.compile(r"[^\W_]+")
+GAP = re.compile(r"[\W_]")
 BLOCK_CHARS = 1 << 22
-OVERLAP_CHARS = 1 << 16
 
 SHORT = 20
 DIGITS = frozenset("0123456789")
@@ -123,12 +124,23 @@ def densest(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return pairs[best[1]:best[2]]
 
 
-def occurrences(words: list[str], wanted: Template, coverage: float) -> Iterator[tuple[int, int, float]]:
+def covered_better(words: list[str], taken: list[tuple[int, int, float]], wanted: Template) -> list[tuple[int, int]]:
+    """The places taken by other licenses that ``wanted`` cannot cover any better, by the words that both have."""
+    own, closed = Counter(wanted.words), []
+    for first, end, share in taken:
+        common = (Counter(words[first:end]) & own).total()
+        if common / max(len(wanted.words), end - first) < share:
+            closed.append((first, end))
+    return closed
+
+
+def occurrences(words: list[str], wanted: Template, coverage: float,
+                closed: list[tuple[int, int]] | None = None) -> Iterator[tuple[int, int, float]]:
     """Places (first word, end, coverage) where a notice stands in ``words``.
 
     ``coverage`` is the least share of the notice's words that must be aligned, and of the words
     between the first and the last aligned one. One word may always be missing and one put in.
-    The fixed words must be the same ones in the same order.
+    The fixed words must be the same ones in the same order. Nothing is looked for in ``closed`` places.
     """
     length, size = len(wanted.words), wanted.size
     slack = max(1, ceil(length / coverage) - length)
@@ -136,7 +148,7 @@ def occurrences(words: list[str], wanted: Template, coverage: float) -> Iterator
     runs = ((w,) for w in words) if size == 1 else zip(*(words[k:] for k in range(size)), strict=False)
     past, failed = 0, []
     for i, j in ((i, j) for i, run in enumerate(runs) if run in wanted.runs for j in wanted.runs[run]):
-        if i < past or any(abs(i - j - at) < gap for at, gap in failed):
+        if i < past or any(a <= i < b for a, b in closed or ()) or any(abs(i - j - at) < gap for at, gap in failed):
             continue
         start = max(past, i - j - slack)
         pairs = align(words[start:i - j + length + slack], wanted.words)
@@ -152,15 +164,37 @@ def occurrences(words: list[str], wanted: Template, coverage: float) -> Iterator
             failed.append((i - j, max(1, int(coverage * length) - len(pairs))))
 
 
+def text_blocks(text: str, reach: int, size: int = BLOCK_CHARS) -> Iterator[tuple[int, int, str]]:
+    """Cut a whole text into blocks of about ``size`` characters: (start, end, block with what follows it).
+
+    Blocks end between words. ``reach`` more words follow the end, or all that are left, so whatever starts in a
+    block and takes no more words stands in it as a whole, however far apart the words are.
+    """
+    start = 0
+    while start < len(text):
+        gap = GAP.search(text, start + size)
+        end = gap.start() if gap else len(text)
+        last = deque(islice(WORD.finditer(text, end), reach), maxlen=1)
+        yield start, end, text[start:last[0].end() if last else end]
+        start = end
+
+
 def notices_in(text: str, templates: Mapping[str, list[Template]], coverage: float) -> Iterator[tuple[str, int, int, float]]:
     """All notices (name, first character, end, coverage) in a whole text, read in overlapping blocks."""
     found: dict[str, list[tuple[int, int, float, str]]] = {}
-    for block in range(0, len(text), BLOCK_CHARS):
-        part = text[block:block + BLOCK_CHARS + OVERLAP_CHARS]
+    longest = max((len(wanted.words) for wordings in templates.values() for wanted in wordings), default=0)
+    for begin, stop, part in text_blocks(text, 2 * ceil(longest / coverage) + 2):
         words = WORD.findall(part.lower())
         seen, spans = set(words), None
-        for name, wordings in templates.items():
-            for wanted in wordings:
+        taken: dict[str, list[tuple[int, int, float]]] = {}
+
+        def unlikely(name: str) -> float:
+            """Orders full texts: what the likeliest one covers need not be aligned with similar ones."""
+            own = templates[name][0]
+            return -len(seen & own.distinct) / len(own.distinct) if len(own.words) > 5 * SHORT else 0
+
+        for name in sorted(templates, key=unlikely):
+            for wanted in templates[name]:
                 length = len(wanted.words)
                 if wanted.size == 1 and len(wanted.runs) == 1:
                     if next(iter(wanted.runs))[0] not in seen:
@@ -171,9 +205,11 @@ def notices_in(text: str, templates: Mapping[str, list[Template]], coverage: flo
                 spans = spans or [m.span() for m in WORD.finditer(part)]
                 if len(spans) != len(words):
                     words = [part[a:b].lower() for a, b in spans]
-                for first, end, share in occurrences(words, wanted, coverage):
-                    if spans[first][0] < BLOCK_CHARS:
-                        found.setdefault(wanted.group, []).append((block + spans[first][0], block + spans[end - 1][1], share, name))
+                places = taken.setdefault(wanted.group, [])
+                for first, end, share in list(occurrences(words, wanted, coverage, covered_better(words, places, wanted))):
+                    places.append((first, end, share))
+                    if begin + spans[first][0] < stop:
+                        found.setdefault(wanted.group, []).append((begin + spans[first][0], begin + spans[end - 1][1], share, name))
     for places in found.values():
         best = None
         for place in sorted(places):

@@ -84,23 +84,32 @@ def text_fingerprint(text: Column | str, doublings: int = 3) -> Column:
 def beside_next(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Bring documents together in ranges of ids, each range followed by the document after it.
 
-    Returns (doc_id, text, range, borrowed), sorted within partitions. ``borrowed`` marks the
-    row that ends a range; the last range ends with the very first document. The driver holds
-    the limits of the ranges and their first ids, as many as there are shuffle partitions.
+    Returns (doc_id, text, range, borrowed), each range in a task of its own and sorted. ``borrowed`` marks the
+    row that ends a range; the last range ends with the very first document. Ranges hold about equally much
+    text: four times as many small ranges are measured and joined. The driver holds their limits, sizes and first ids.
     """
     spark = docs.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                        F.coalesce(F.col(doc_id).cast("long"), F.lit(FIRST_ID)).alias("place"))
-    limits = sorted({int(x) for x in rows.approxQuantile("place", [i / n for i in range(1, n)], 0.2 / n)}) if n > 1 else []
-    passed = F.filter(F.array(*[F.lit(x) for x in limits]).cast("array<long>"), lambda x: x <= F.col("place"))
-    rows = rows.withColumn("range", F.size(passed))
-    heads = [tuple(r) for r in rows.groupBy("range").agg(F.min("place")).orderBy("range").collect()]
-    following = [(r, heads[(i + 1) % len(heads)][1]) for i, (r, _) in enumerate(heads)]
+
+    def numbered(limits: list[int]) -> Column:
+        return F.size(F.filter(F.array(*[F.lit(x) for x in limits]).cast("array<long>"), lambda x: x <= F.col("place")))
+
+    small = 4 * n
+    limits = sorted({int(x) for x in rows.approxQuantile("place", [i / small for i in range(1, small)], 0.2 / small)})
+    sizes = rows.groupBy(numbered(limits).alias("range")).agg(F.min("place"), F.sum(F.coalesce(F.length("text"), F.lit(0)) + 100)).orderBy("range").collect()
+    share, heads, filled = sum(size for *_, size in sizes) / n, [], 0
+    for _, head, size in sizes:
+        if not heads or filled >= share * len(heads):
+            heads.append(head)
+        filled += size
+    rows = rows.withColumn("range", numbered(heads[1:]))
+    following = [(i, heads[(i + 1) % len(heads)]) for i in range(len(heads))]
     ends = spark.createDataFrame(following, "range int, place long")
     borrowed = rows.drop("range").join(F.broadcast(ends), "place").withColumn("borrowed", F.lit(True))
     both = rows.withColumn("borrowed", F.lit(False)).unionByName(borrowed)
-    return both.repartition(n, "range").sortWithinPartitions("range", "borrowed", "place", "text").drop("place")
+    return both.repartitionById(max(1, len(heads)), "range").sortWithinPartitions("range", "borrowed", "place", "text").drop("place")
 
 
 def edit_sensitivity(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", doublings: int = 3) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import and_, eq
+from unicodedata import category
 
 import numpy as np
 import pandas as pd
@@ -16,35 +17,39 @@ from lexiflow.llm.words import word_blocks
 
 STATISTICS = ("words", "word_length", "upper_share", "digit_share", "symbol_share", "line_end_share",
               "distinct_share", "repeat_share", "longest_word")
-_BYTES = np.arange(256)
-UPPER = (_BYTES >= 65) & (_BYTES <= 90)
-LOWER = (_BYTES >= 97) & (_BYTES <= 122)
-DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
-SYMBOL = (_BYTES > 32) & (_BYTES < 127) & ~UPPER & ~LOWER & ~DIGIT
+UPPER, LOWER, DIGIT, SYMBOL = 1, 2, 3, 4
+KINDS = {"Lu": UPPER, "Lt": UPPER, "Ll": LOWER, "Nd": DIGIT}
+
+
+@cache
+def kinds() -> np.ndarray:
+    """The kind of every code point: a capital, a small letter, a digit, punctuation or another symbol, or none of these."""
+    categories = map(category, map(chr, range(0x110000)))
+    return np.fromiter((SYMBOL if c[0] in "PS" else KINDS.get(c, 0) for c in categories), np.uint8, 0x110000)
 
 
 def text_statistics(text: bytes | None) -> tuple[float, ...]:
     """The values of ``STATISTICS`` for one whole text; all 0 for a null or blank one.
 
-    Shares of characters are taken of all that is not white space, and count bytes.
-    ``distinct_share`` is the share of different words, ``repeat_share`` that of words equal
-    to the word before.
+    Lengths and shares count characters of any script, white space left out. ``distinct_share`` is the share of
+    different words, ``repeat_share`` that of words equal to the word before.
     """
-    counts, seen, previous = np.zeros(256, dtype=np.int64), set(), b""
-    total = length = repeats = longest = 0
+    counts, seen, previous = np.zeros(5, dtype=np.int64), set(), b""
+    total = repeats = longest = 0
     for words in word_blocks(text or b""):
-        counts += np.bincount(np.frombuffer(b"".join(words), np.uint8), minlength=256)
+        joined = b" ".join(words).decode("utf-8", "replace")
+        codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        counts += np.bincount(kinds()[codes[codes != 32]], minlength=5)
         repeats += sum(map(eq, words, [previous, *words]))
         seen.update(words)
         total += len(words)
-        longest = max(longest, max(map(len, words)))
+        longest = max(longest, max(map(len, joined.split(" "))))
         previous = words[-1]
     if not total:
         return (0.0,) * len(STATISTICS)
-    length = counts.sum()
-    letters = max(1, counts[UPPER].sum() + counts[LOWER].sum())
-    return (float(total), length / total, counts[UPPER].sum() / letters, counts[DIGIT].sum() / length,
-            counts[SYMBOL].sum() / length, (text.count(b"\n") + 1) / total, len(seen) / total, repeats / total, float(longest))
+    length, letters = counts.sum(), max(1, counts[UPPER] + counts[LOWER])
+    return (float(total), length / total, counts[UPPER] / letters, counts[DIGIT] / length, counts[SYMBOL] / length,
+            (text.count(b"\n") + 1) / total, len(seen) / total, repeats / total, float(longest))
 
 
 def statistics(text: Column | str = "text") -> Column:
@@ -164,7 +169,8 @@ def train_quality_rules(docs: DataFrame, labels: DataFrame, label: str = "qualit
     """Fit rules on about ``per_class`` labelled documents of each class.
 
     ``labels`` has ``key`` and ``label`` (1 good, 0 bad; null rows are ignored). Only the
-    bounded sample is joined to ``docs``, and only its statistics reach the driver.
+    bounded sample is joined to ``docs``, and only its statistics reach the driver. Repeated rows count each. Without
+    labels of both kinds, or with empty tables, the score is the same for every text.
     """
     marks = labels.select(F.col(key).alias("key"), (F.col(label) == 1).cast("int").alias("good")).where("good is not null")
     chosen = sample_per_class(marks, "good", "key", per_class, 2, seed)
@@ -177,7 +183,7 @@ def train_quality_rules(docs: DataFrame, labels: DataFrame, label: str = "qualit
 def score_quality(docs: DataFrame, rules: QualityRules, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5).
 
-    Null and blank texts have statistics of 0 and are scored by the same rules.
+    Null and blank texts have statistics of 0 and are scored by the same rules. Repeated rows get one row each.
     """
     measured = docs.select(F.col(key), statistics(text).alias("measured"))
     return (measured.select(key, rules.score(F.col("measured")).alias("score"))
@@ -185,7 +191,10 @@ def score_quality(docs: DataFrame, rules: QualityRules, key: str = "doc_id", tex
 
 
 def keep_good_quality(docs: DataFrame, rules: QualityRules, text: str = "text") -> DataFrame:
-    """Drop the documents that score under 0.5; the others keep all their columns."""
+    """Drop the documents that score under 0.5; the others keep all their columns.
+
+    Null and blank texts are scored like any other. Repeated rows stay or go together.
+    """
     own = "measured_statistics"
     while own in docs.columns:
         own += "_"

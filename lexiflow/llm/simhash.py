@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiflow.llm.graph import by_cell, connected_components, shared_cells, smallest_linked, whole_cells
@@ -158,10 +158,16 @@ def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                      width: int = 3, radius: int = 3) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group, with all its columns.
 
-    Rows that repeat an id are copies of one document, of which one stays. Rows without an
-    id cannot be named by a group and all stay.
+    Rows that repeat an id are copies of one document. Of these the one with the smallest text stays, nulls
+    first, and of equal texts the one whose columns have the smallest hash. Rows without an id cannot be
+    named by a group and all stay.
     """
     found = simhash_components(docs, doc_id, text, width, radius)
     kept = found.where("doc_id = component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    named = docs.join(kept, doc_id, "left_semi").dropDuplicates([doc_id])
+    place = "place_of_copy"
+    while place in docs.columns:
+        place += "_"
+    order = Window.partitionBy(doc_id).orderBy(text, F.xxhash64(*docs.columns))
+    named = docs.join(kept, doc_id, "left_semi").withColumn(place, F.row_number().over(order)).where(F.col(place) == 1)
+    named = named.select(*docs.columns)
     return named.unionByName(docs.where(F.col(doc_id).isNull())).select(*docs.columns)

@@ -16,6 +16,7 @@ from lexiflow.llm.sampling import draw
 #: An empty skippable frame, which ends every record and which decompressors pass over.
 RECORD_END = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
 DICTIONARY_FRAME = struct.pack("<I", 0x184D2A5D)
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ENVELOPE = ("WARC/1.1\r\nWARC-Type: {type}\r\nWARC-Record-ID: <urn:page:{page}>\r\nWARC-Date: {date}\r\n{more}"
             "WARC-Payload-Digest: sha1:{digest}\r\nWARC-Payload-Length: {size}\r\nContent-Length: {length}\r\n\r\n")
 FIELDS = ["page_id long", "payload_bytes long", "payload_digest string", "record_type string", "refers_to long",
@@ -44,7 +45,7 @@ def record_bytes(row: dict, date: str) -> bytes:
     """One WARC record. A revisit has no payload, but keeps the payload's digest and length."""
     revisit = row["refers_to"] is not None
     body = b"" if revisit else row["payload"]
-    more = f"WARC-Refers-To: <urn:page:{row['refers_to']}>\r\n" if revisit else ""
+    more = f"WARC-Refers-To: <urn:page:{row['refers_to']}>\r\nWARC-Profile: {SAME_PAYLOAD}\r\n" if revisit else ""
     if row["url"] is not None:
         more += f"WARC-Target-URI: {_one_line(row['url'])}\r\n"
     page = "" if row["page_id"] is None else row["page_id"]
@@ -74,16 +75,20 @@ def train_dictionary(records: DataFrame, date: str, samples: int = 1000, most_by
     """Build a dictionary from about ``samples`` archived records of at most ``most_bytes`` each.
 
     Both limits bound what the driver reads. Too few records to train on become the
-    dictionary themselves; without any it is empty.
+    dictionary themselves; without any it is empty. The dictionary stands in every archive as it is, so it
+    must not hold the mark that ends records: the samples are freed of it, and should it arise again where
+    two of them meet, only the part behind it is used.
     """
     small = records.where((F.col("size") <= most_bytes) & F.col("refers_to").isNull())
     share = samples / max(1, small.count())
     rows = small.where(draw("page_id", seed) < share).orderBy("page_id", "digest").limit(2 * samples).collect()
-    texts = [record_bytes(r.asDict(), date) for r in rows]
+    mark = RECORD_END.encode()
+    texts = [record_bytes(r.asDict(), date).replace(mark, b"") for r in rows]
     try:
-        return zstandard.train_dictionary(size, texts).as_bytes()
+        trained = zstandard.train_dictionary(size, texts).as_bytes()
     except (zstandard.ZstdError, ValueError):
-        return b"".join(texts)[-size:]
+        trained = b"".join(texts)[-size:]
+    return trained.rpartition(mark)[2]
 
 
 def write_archives(records: DataFrame, path: str, date: str, level: int = 3) -> None:

@@ -11,9 +11,9 @@ import xxhash
 
 from lexiflow.llm.language import keep_known_languages, predict_language, subword_counts, train_language_model
 from lexiflow.llm.license_notices import full_texts
-from lexiflow.llm.license_scan import align, find_licenses
+from lexiflow.llm.license_scan import align, find_licenses, notices_in, template
 from lexiflow.llm.order_minhash import edit_sensitivity, likeness, order_minhash
-from lexiflow.llm.quality import keep_good_quality, score_quality, train_quality_rules
+from lexiflow.llm.quality import STATISTICS, keep_good_quality, score_quality, text_statistics, train_quality_rules
 from lexiflow.llm.simhash import close_pairs, drop_near_copies, fingerprint, simhash_components
 
 #: Words of two invented languages; texts are drawn from them for the tests.
@@ -185,3 +185,38 @@ def test_full_license_texts_are_told_apart(spark):
     found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("license like '%.% text'").collect()
     assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(texts)]
     assert all(r.coverage == 1 for r in found)
+
+
+def test_unlearned_language_is_rejected(spark):
+    third = "vrae oshui eluah quoix yiaou".split()
+    rows = [(i, made_up(lang, 30 + i % 50, i), lang) for i, lang in enumerate(["aa", "bb"] * 150)]
+    rows += [(1000 + i, " ".join(np.random.default_rng(i).choice(third, 40)), None) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train_language_model(docs)
+    kept = keep_known_languages(docs, model)
+    assert kept.where("lang is null").count() < 10
+    assert kept.where("lang is not null").count() > 295
+
+
+def test_statistics_see_capitals_of_any_script():
+    small, capital = (dict(zip(STATISTICS, text_statistics(t.encode()), strict=True)) for t in ("привет, мир ١٢", "ПРИВЕТ, МИР ١٢"))
+    assert (small["upper_share"], capital["upper_share"]) == (0, 1)
+    assert small["digit_share"] == capital["digit_share"] == 2 / 12
+    assert small["longest_word"] == 7
+
+
+def test_license_text_is_found_at_every_place_around_an_edge(monkeypatch):
+    monkeypatch.setattr("lexiflow.llm.license_scan.text_blocks.__defaults__", (20_000,))
+    text = re.sub(r"\s", "   ", full_texts()["Apache-2.0 text"][0])
+    wanted = {"Apache-2.0 text": [template(text, 0.9, "full text")]}
+    for start in range(0, 45_000, 4_500):
+        found = list(notices_in("x" * 7 + " y" * (start // 2) + "\n" + text + " end" * 9000, wanted, 0.9))
+        assert [(name, share) for name, _, _, share in found] == [("Apache-2.0 text", 1.0)]
+
+
+def test_copies_with_one_id_leave_the_same_row(spark):
+    rows = [(1, "b c d", "x"), (1, "a c d", "y"), (1, "a c d", "z"), (None, "a", "q"), (None, "a", "q")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place_of_copy string")
+    kept = [drop_near_copies(docs.repartition(n)).where("doc_id = 1").collect() for n in (1, 3, 5)]
+    assert kept[0] == kept[1] == kept[2] and len(kept[0]) == 1 and kept[0][0].text == "a c d"
+    assert drop_near_copies(docs).count() == 3

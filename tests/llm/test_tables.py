@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from lexiflow.llm.cutting_stock import plan_patterns
-from lexiflow.llm.embedding_links import embedding_components
+from lexiflow.llm.embedding_links import cap_width, embedding_components, filter_codewords, nearest_filters
 from lexiflow.llm.graph import connected_components, shared_cells
 from lexiflow.llm.mixing import cyclic_weights, mix_sources, repeat_documents
 from lexiflow.llm.packing import pack_documents
@@ -155,3 +155,24 @@ def test_vector_links_equal_plain_comparison(spark):
     assert [got[i].component_id for i in range(len(rows))] == group.tolist()
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(900, 906))
     assert got[907].component_id == 906
+
+
+@pytest.mark.parametrize(("dimensions", "rows"), [(64, 1000), (64, 1 << 32), (768, 1000), (1536, 1000)])
+def test_close_vectors_share_a_filter(dimensions, rows):
+    rng = np.random.default_rng(dimensions)
+    found = sizes = 0
+    for _ in range(300):
+        a, b = rng.normal(size=(2, dimensions))
+        a /= np.linalg.norm(a)
+        b -= a * (a @ b)
+        b = 0.98 * a + np.sqrt(1 - 0.98 ** 2) * b / np.linalg.norm(b)
+        one, two = (set(nearest_filters(v, filter_codewords(rows), cap_width(dimensions)).tolist()) for v in (a, b))
+        found, sizes = found + bool(one & two), sizes + len(one)
+    assert found >= 297
+    assert sizes / 300 < 30
+
+
+def test_repeated_vectors_and_an_empty_table(spark):
+    rows = spark.createDataFrame([(1, [1.0, 2.0], 0), (1, [1.0, 2.0], 0), (2, [2.0, 1.0], 0)], "vec_id long, embedding array<double>, label int")
+    assert sorted((r.vec_id, r.n_links) for r in embedding_components(rows).collect()) == [(1, 1), (1, 1), (2, 0)]
+    assert embedding_components(rows.limit(0)).count() == 0
