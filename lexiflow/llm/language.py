@@ -53,8 +53,8 @@ def subword_counts(text: str, buckets: int) -> np.ndarray | None:
 class LanguageModel:
     """Scores of every hash bucket for every language, and how far to trust the result.
 
-    ``usual`` is the logarithm of the share that each bucket has in texts of each language. A text whose pieces are rarer
-    in its likeliest language than ``least``, on average, is in none of them.
+    ``usual`` is the logarithm of the share that each bucket has in texts of the language that uses it most. A text whose
+    pieces are rarer than ``least``, on average, is in none of the languages; one that mixes several of them is not.
     """
 
     languages: list[str]
@@ -74,8 +74,7 @@ class LanguageModel:
             return UNKNOWN, 0.0, True
         chances = self.probabilities(counts)
         best = int(chances.argmax())
-        familiar = counts @ self.usual[:, best] / counts.sum()
-        return self.languages[best], float(min(1.0, chances[best])), bool(familiar < self.least)
+        return self.languages[best], float(min(1.0, chances[best])), bool(counts @ self.usual / counts.sum() < self.least)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -94,8 +93,7 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     does not matter to the driver. Two fifths of the sample are kept out of training: they set
     the temperature of the softmax and how unusual a text may be before it is rejected, so
     that at most the share ``false_rejections`` of known texts would be. Texts that the model takes for another
-    language than their label says are left out of that limit, since most are labelled wrongly or mix
-    languages. ``buckets`` is a power of two. Without any labelled text the model knows no language and rejects all.
+    language than their label says are left out of that limit, since most are labelled wrongly. ``buckets`` is a power of two. Without any labelled text the model knows no language and rejects all.
     Null and blank texts are not learned from. Repeated rows count each; the order of rows makes no difference.
     """
 
@@ -140,14 +138,14 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     for i in np.flatnonzero(~held_out):
         at, share = features[i]
         usual[at, target[i]] += share
-    usual = np.log(usual / usual.sum(axis=0)).astype(np.float32)
+    usual = np.log((usual / usual.sum(axis=0)).max(axis=1, initial=1e-9)).astype(np.float32)
     temperature, least = 1.0, -np.inf
     if len(check):
         scores, familiar = [], []
         for part in np.array_split(check, -(-len(check) // 256)):
             x = _dense([features[i] for i in part], buckets)
             scores.append(x @ weights + bias)
-            familiar.append((x @ usual)[np.arange(len(part)), target[part]])
+            familiar.append(x @ usual)
         scores, familiar = np.concatenate(scores), np.concatenate(familiar)
         true = np.arange(len(check)), target[check]
         temperature = float(min(np.geomspace(0.1, 10, 81), key=lambda t: -np.log(_softmax(scores / t)[true] + 1e-12).sum()))
