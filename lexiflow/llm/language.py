@@ -150,10 +150,24 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
         true = np.arange(len(check)), target[check]
         temperature = float(min(np.geomspace(0.1, 10, 81), key=lambda t: -np.log(_softmax(scores / t)[true] + 1e-12).sum()))
         right = familiar[scores.argmax(axis=1) == target[check]]
-        least = float(np.quantile(right, false_rejections, method="lower")) if len(right) else -np.inf
+        least = low_limit(right, false_rejections)
     return LanguageModel([str(x) for x in languages], weights.astype(np.float32), bias, temperature, usual, least)
 
 
+def low_limit(values: np.ndarray, share: float) -> float:
+    """The value that about ``share`` of all cases lie below, by a sample of them.
+
+    A sample too small to hold such a case tells how fast cases thin out below its median; the limit then lies
+    as much further down as that takes, if they go on thinning out so.
+    """
+    if len(values) * share >= 1:
+        return float(np.quantile(values, share, method="lower"))
+    if len(values) < 3:
+        return -np.inf
+    middle = float(np.median(values))
+    return middle - (middle - float(values.min())) * float(np.log(0.5 / share) / np.log(0.5 * len(values)))
+
+
 def _dense(features: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> np.ndarray:
     x = np.zeros((len(features), buckets), dtype=np.float32)
     for row, (at, share) in zip(x, features, strict=True):
