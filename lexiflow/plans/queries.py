@@ -167,6 +167,14 @@ def lemma_collocations(spark, base_dir):
     return E.lemma_collocations(_lines(spark, base_dir))
 
 
+def word_trends(spark, base_dir):
+    return E.word_trends(spark.read.parquet(_path(base_dir, "corpus_docs")))
+
+
+def translation_suggestions(spark, base_dir):
+    return E.translation_suggestions(materialize(LX.lexicon_entries(_lex(spark, base_dir))))
+
+
 def lemma_coverage_by_source(spark, base_dir):
     return E.lemma_coverage_by_source(spark.read.parquet(_path(base_dir, "corpus_docs")),
                                       LX.analysis_index(_lex(spark, base_dir).lexemes))
