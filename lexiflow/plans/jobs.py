@@ -158,13 +158,14 @@ def store_annotation_tables(lex: Lexicon, store: str, version: str) -> None:
         .write.mode("overwrite").json(os.path.join(store, "index", "current"))
 
 
-def versioned_index(lex: Lexicon, tables: dict[str, DataFrame], store: str, now: dt.datetime) -> DataFrame:
-    """Store the lexicon's tables and its analysis index as one version; return the index read back."""
-    spark = lex.lexemes.sparkSession
-    digest = V.combined_digest(V.table_fingerprint(tables)).first()["digest"]
-    V.snapshot_if_changed(spark, spark.createDataFrame([], V.LOG_SCHEMA), tables, digest, now, store,
-                          lambda version: store_annotation_tables(lex, store, version))
-    return read_stored_lexicon(spark, store, load_time=now)[2].index.select("key", "lex_id", "origin")
+def versioned_index(lex: Lexicon, path: str) -> DataFrame:
+    """Write the analysis index to ``path``, under the digest of the lexemes that it was built from; return it read back.
+
+    Lexemes with the same content have the same digest, so a reader can tell whether the index is current.
+    """
+    version = V.fingerprint(lex.lexemes).first()["digest"][:12]
+    LX.analysis_index(lex.lexemes).withColumn("version", F.lit(version)).write.mode("overwrite").parquet(path)
+    return lex.lexemes.sparkSession.read.parquet(path).select("key", "lex_id", "origin")
 
 
 def lexicon_refresh(lex: Lexicon, log: DataFrame, store: str, now: dt.datetime,

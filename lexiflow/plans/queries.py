@@ -99,7 +99,7 @@ def tag_clashes(spark, base_dir):
 
 def analysis_index(spark, base_dir):
     """Store the index together with the version of the lexicon that it was built from, and read it back."""
-    return J.versioned_index(_lex(spark, base_dir), raw_tables(spark, base_dir), work_dir(spark, "analysis-index"), RUN_TIME)
+    return J.versioned_index(_lex(spark, base_dir), work_dir(spark, "analysis-index"))
 
 
 def catalog_word_classes(spark, base_dir):
