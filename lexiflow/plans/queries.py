@@ -27,6 +27,7 @@ from lexiflow.plans import editorial as E
 from lexiflow.plans import jobs as J
 from lexiflow.plans import reports as R
 from lexiflow.plans import spelling as SP
+from lexiflow.plans import usage as U
 from lexiflow.session import materialize, work_dir
 from lexiflow.sources.lexicon import Lexicon, load_lexicon, raw_tables
 from lexiflow.streaming import documents as SD
@@ -175,6 +176,23 @@ def translation_suggestions(spark, base_dir):
     return E.translation_suggestions(materialize(LX.lexicon_entries(_lex(spark, base_dir))))
 
 
+def concordance(spark, base_dir):
+    return U.concordance(_lines(spark, base_dir), work_dir(spark, "concordance"))
+
+
+def derived_word_candidates(spark, base_dir):
+    return U.derived_word_candidates(_lines(spark, base_dir), LX.analysis_index(_lex(spark, base_dir).lexemes))
+
+
+def check_valence_use(spark, base_dir):
+    lexemes = _lex(spark, base_dir).lexemes
+    return U.check_valence_use(_lines(spark, base_dir), lexemes, LX.analysis_index(lexemes))
+
+
+def document_subjects(spark, base_dir):
+    return U.document_subjects(_lines(spark, base_dir), _lex(spark, base_dir))
+
+
 def lemma_coverage_by_source(spark, base_dir):
     return E.lemma_coverage_by_source(spark.read.parquet(_path(base_dir, "corpus_docs")),
                                       LX.analysis_index(_lex(spark, base_dir).lexemes))

@@ -96,11 +96,11 @@ def lemma_frequency(lines: DataFrame) -> DataFrame:
                                         F.count(F.lit(1)).alias("n_docs"))
 
 
-def known_lemmas(index: DataFrame, include_derivations: bool = False) -> DataFrame:
-    """(lemma, lex_id) for index keys that start with a quoted lemma."""
+def known_lemmas(index: DataFrame, include_derivations: bool = False, keep: list[str] | None = None) -> DataFrame:
+    """(lemma, lex_id) for index keys that start with a quoted lemma, and the columns ``keep`` of the index."""
     keys = index if include_derivations else index.filter(F.col("origin") != "derivation")
     return keys.filter(F.col("key").rlike(LEMMA_OF_KEY)).select(
-        F.regexp_extract("key", LEMMA_OF_KEY, 1).alias("lemma"), "lex_id")
+        F.regexp_extract("key", LEMMA_OF_KEY, 1).alias("lemma"), "lex_id", *(keep or []))
 
 
 def unknown_lemmas(lines: DataFrame, index: DataFrame) -> DataFrame:
