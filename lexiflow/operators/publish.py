@@ -3,8 +3,9 @@
 Datasets are written by Spark as JSON Lines parts in ``seq`` order (a range
 partitioning on ``seq``), with every field present and nulls written as null.
 The manifest is written last, so a reader that trusts the manifest never sees
-a half-written export. Shards are a ``partitionBy`` of the entries by initial,
-written with overwrite so shards of earlier runs disappear.
+a half-written export. Shards are a ``partitionBy`` of the entries by initial.
+Every run has a folder of its own (see ``lexiflow.sources.runs``), so nothing of
+an earlier one, such as a stale shard, is left in it.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from lexiflow.functions.text import strip_ws
 from lexiflow.operators import lexicon as LX
 from lexiflow.session import global_row_number, materialize
 from lexiflow.sources.lexicon import Lexicon
+from lexiflow.sources.runs import latest_run, new_run
 
 DATASETS = ("lexicon", "word_classes", "semantic_classes", "valence_frames", "domains")
+MANIFEST = "_manifest"
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()),
     T.StructField("n_records", T.LongType()),
@@ -58,33 +61,31 @@ def export_datasets(lex: Lexicon) -> dict[str, DataFrame]:
 
 
 def write_json_dataset(df: DataFrame, path: str, compress: bool = False) -> None:
-    """Write ``df`` as JSON Lines in ``seq`` order (nulls kept, UTF-8 unescaped)."""
+    """Write ``df`` to the new folder ``path`` as JSON Lines in ``seq`` order (nulls kept, UTF-8 unescaped)."""
     ordered = df.repartitionByRange("seq").sortWithinPartitions("seq")
-    writer = ordered.write.mode("overwrite").option("ignoreNullFields", "false")
-    writer.json(path)
+    ordered.write.option("ignoreNullFields", "false").json(path)
     if compress:
-        ordered.write.mode("overwrite").option("ignoreNullFields", "false").option("compression", "gzip") \
-            .json(path + ".gz")
+        ordered.write.option("ignoreNullFields", "false").option("compression", "gzip").json(path + ".gz")
 
 
 def write_manifest(spark: SparkSession, path: str, counts: dict[str, int], meta: ExportMeta) -> DataFrame:
     rows = [(name, int(counts[name]), meta.version, meta.license, meta.attribution, meta.source,
              meta.generated_at) for name in counts]
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("overwrite").json(os.path.join(path, "_manifest"))
+    manifest.coalesce(1).write.json(os.path.join(path, MANIFEST))
     return manifest
 
 
 def publish_json(lex: Lexicon, path: str, meta: ExportMeta, compress: bool = False,
                  datasets: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Write the entries and the four catalogues under ``path``; return the manifest.
+    """Write the entries and the four catalogues as a new run under ``path``; return the manifest.
 
-    Each dataset is materialised once, written (plus a gzip copy when asked)
+    ``latest_export`` finds the newest complete one. Each dataset is materialised once, written (plus a gzip copy when asked)
     and counted from the written copy; the manifest is written last.
     """
     spark = lex.lexemes.sparkSession
     datasets = datasets or export_datasets(lex)
-    counts = {}
+    path, counts = new_run(spark, path), {}
     for name in DATASETS:
         df = materialize(datasets[name])
         write_json_dataset(df, os.path.join(path, name), compress)
@@ -92,6 +93,11 @@ def publish_json(lex: Lexicon, path: str, meta: ExportMeta, compress: bool = Fal
     return write_manifest(spark, path, counts, meta)
 
 
+def latest_export(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest export under ``path`` that has its manifest, or None."""
+    return latest_run(spark, path, MANIFEST)
+
+
 def shard_key(headword: F.Column) -> F.Column:
     """First character of the trimmed headword, lower-cased; '_' when empty or not a letter."""
     first = F.substring(strip_ws(F.coalesce(headword, F.lit(""))), 1, 1)
@@ -114,17 +120,19 @@ def shard_positions(entries: DataFrame) -> DataFrame:
 def shard_by_initial(entries: DataFrame, path: str, meta: ExportMeta | None = None) -> DataFrame:
     """Write one folder per initial: ``shard=<x>/dataset=lexicon`` with its entries in seq order.
 
-    The whole shard folder is replaced, so shards without entries in this run
-    disappear. The export's metadata stand beside the entries, under
+    All are written as a new run under ``path``, which has no shard without
+    entries. The export's metadata stand beside the entries, under
     ``shard=<x>/dataset=meta``. Returns (shard, pos, id, seq).
     """
     pos = shard_positions(entries)
-    with_shard = entries.join(pos.select("id", "shard", "pos"), "id")
-    with_shard.repartitionByRange("shard", "seq").sortWithinPartitions("shard", "seq") \
-        .withColumn("dataset", F.lit("lexicon")).write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .option("ignoreNullFields", "false").partitionBy("shard", "dataset").json(path)
+    path = new_run(entries.sparkSession, path)
     if meta is not None:
         meta_rows = pos.select("shard").distinct().select(
             "shard", F.lit("meta").alias("dataset"), *[F.lit(v).alias(k) for k, v in meta.as_dict().items()])
-        meta_rows.write.mode("append").partitionBy("shard", "dataset").json(path)
+        # the run counts as complete only once the entries are there
+        meta_rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("shard", "dataset").json(path)
+    with_shard = entries.join(pos.select("id", "shard", "pos"), "id")
+    with_shard.repartitionByRange("shard", "seq").sortWithinPartitions("shard", "seq") \
+        .withColumn("dataset", F.lit("lexicon")).write.mode("append") \
+        .option("ignoreNullFields", "false").partitionBy("shard", "dataset").json(path)
     return pos

@@ -26,6 +26,7 @@ from lexiflow.operators import versions as V
 from lexiflow.operators.results import ReadingResults
 from lexiflow.session import materialize, stored_names
 from lexiflow.sources.lexicon import TABLES, Lexicon, lexicon_from_frames
+from lexiflow.sources.runs import new_run, save, saved
 from lexiflow.sources.text_files import read_text_lines, write_text_lines
 
 
@@ -65,11 +66,12 @@ def dictionary_export(lex: Lexicon, path: str, meta: PB.ExportMeta, compress: bo
                       fail_if_invalid: bool = False) -> DataFrame:
     """Build entries and catalogues, write datasets, gzip copies and shards, validate, report counts.
 
-    The written export is read back and validated before the manifest is
+    Everything goes to a new run under ``path``, which ``publish.latest_export`` finds once it is complete. The written export is read back and validated before the manifest is
     written; an invalid export gets none, so readers never take it up. Returns (unit, n_records, valid): one row per dataset and one
     per shard ('shard:<initial>').
     """
     spark = lex.lexemes.sparkSession
+    path = new_run(spark, path)
     datasets = {name: materialize(df) for name, df in PB.export_datasets(lex).items()}
     counts = {}
     for name in PB.DATASETS:
@@ -81,7 +83,7 @@ def dictionary_export(lex: Lexicon, path: str, meta: PB.ExportMeta, compress: bo
     diagnostics = materialize(Q.export_diagnostics(records))
     verdict = Q.validate_export(records, diagnostics).first()
     valid = bool(verdict["valid"]) if verdict is not None else False
-    diagnostics.write.mode("overwrite").parquet(os.path.join(path, "_diagnostics"))
+    diagnostics.write.parquet(os.path.join(path, "_diagnostics"))
     if valid:
         PB.write_manifest(spark, path, counts, meta)
     elif fail_if_invalid:
@@ -93,9 +95,9 @@ def dictionary_export(lex: Lexicon, path: str, meta: PB.ExportMeta, compress: bo
 
 
 def validate_and_report(records: DataFrame, path: str) -> DataFrame:
-    """Verdict per export; the fault rows behind it are written to ``path``."""
+    """Verdict per export; the fault rows behind it are written to the new folder ``path``."""
     parsed = Q.parse_once(records)
-    Q.export_diagnostics(parsed).write.mode("overwrite").parquet(path)
+    Q.export_diagnostics(parsed).write.parquet(path)
     return Q.validate_export(parsed, records.sparkSession.read.parquet(path))
 
 
@@ -106,9 +108,9 @@ def release_exports(records: DataFrame, path: str) -> DataFrame:
     """Put valid exports live in ascending order: (export_id, valid, n_faults, live_export_id).
 
     An invalid export is held back and the one before it stays live. Writes the fault rows of the
-    exports held back under ``<path>/held_back``, the records of the export that is live at the end
-    under ``<path>/live`` and, last of all, ``<path>/manifest``. With no valid export only the faults
-    are written.
+    exports held back under ``held_back``, the records of the export that is live at the end
+    under ``live`` and, last of all, ``manifest``, all in a new run under ``path``. With no valid export only the faults
+    are written, and the run before it stays the newest with a manifest.
     """
     spark = records.sparkSession
     parsed = Q.parse_once(records)
@@ -125,16 +127,16 @@ def release_exports(records: DataFrame, path: str) -> DataFrame:
         .select("_block", F.max("_newest").over(earlier).alias("_before"))
     released = materialize(verdicts.withColumn("_live", F.max("_valid_id").over(in_block)).join(blocks, "_block").select(
         "export_id", "valid", "n_faults", F.coalesce("_live", "_before").alias("live_export_id")))
+    path = new_run(spark, path)
     held_back = released.filter(~F.col("valid")).select("export_id")
     faults.join(held_back, "export_id", "left_semi") \
-        .write.mode("overwrite").parquet(os.path.join(path, "held_back"))
+        .write.parquet(os.path.join(path, "held_back"))
     live = released.agg(F.max("live_export_id")).first()[0]
     if live is not None:
         target = os.path.join(path, "live")
-        records.filter(F.col("export_id") == live).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "static").partitionBy("dataset").parquet(target)
+        records.filter(F.col("export_id") == live).write.partitionBy("dataset").parquet(target)
         spark.read.parquet(target).groupBy("export_id", "dataset").agg(F.count(F.lit(1)).alias("n_records")) \
-            .coalesce(1).write.mode("overwrite").json(os.path.join(path, "manifest"))
+            .coalesce(1).write.json(os.path.join(path, "manifest"))
     return released
 
 
@@ -151,20 +153,18 @@ SOURCE_WARNING_TABLE = {
 def store_annotation_tables(lex: Lexicon, store: str, version: str) -> None:
     """Write the tag map and the analysis index of one lexicon version, then make it the current one."""
     target = os.path.join(store, "index", version)
-    LX.semantic_tag_map(lex.semantic_classes).write.mode("overwrite").parquet(os.path.join(target, "tag_map"))
-    LX.analysis_index(lex.lexemes).withColumn("version", F.lit(version)) \
-        .write.mode("overwrite").parquet(os.path.join(target, "analysis_index"))
-    lex.lexemes.sparkSession.createDataFrame([(version,)], "version string").coalesce(1) \
-        .write.mode("overwrite").json(os.path.join(store, "index", "current"))
+    save(LX.semantic_tag_map(lex.semantic_classes), os.path.join(target, "tag_map"))
+    save(LX.analysis_index(lex.lexemes).withColumn("version", F.lit(version)), os.path.join(target, "analysis_index"))
+    save(lex.lexemes.sparkSession.createDataFrame([(version,)], "version string").coalesce(1), os.path.join(store, "index", "current"))
 
 
 def versioned_index(lex: Lexicon, path: str) -> DataFrame:
-    """Write the analysis index to ``path``, under the digest of the lexemes that it was built from; return it read back.
+    """Write the analysis index to the new folder ``path``, under the digest of the lexemes that it was built from; return it read back.
 
     Lexemes with the same content have the same digest, so a reader can tell whether the index is current.
     """
     version = V.fingerprint(lex.lexemes).first()["digest"][:12]
-    LX.analysis_index(lex.lexemes).withColumn("version", F.lit(version)).write.mode("overwrite").parquet(path)
+    LX.analysis_index(lex.lexemes).withColumn("version", F.lit(version)).write.parquet(path)
     return lex.lexemes.sparkSession.read.parquet(path).select("key", "lex_id", "origin")
 
 
@@ -177,7 +177,7 @@ def lexicon_refresh(lex: Lexicon, log: DataFrame, store: str, now: dt.datetime,
     Audit and warning tables are written under ``<store>/audit``. When the
     content differs from the latest version, the tables are versioned and the
     tag map and analysis index are written under ``<store>/index/<version>``;
-    ``<store>/index/current`` is replaced and the version logged only after both are
+    ``<store>/index/current`` names the version, and it is logged, only after both are
     complete, so a run that fails is made up for by the next. An
     unchanged lexicon skips the rebuild. Returns per-table counts.
     """
@@ -185,8 +185,8 @@ def lexicon_refresh(lex: Lexicon, log: DataFrame, store: str, now: dt.datetime,
     tables = raw or lex.tables()
     constraints = materialize(Q.check_constraints(lex))
     warnings = materialize(Q.source_warnings(lex))
-    constraints.write.mode("overwrite").parquet(os.path.join(store, "audit", "constraints"))
-    warnings.write.mode("overwrite").parquet(os.path.join(store, "audit", "source_warnings"))
+    save(constraints, os.path.join(store, "audit", "constraints"))
+    save(warnings, os.path.join(store, "audit", "source_warnings"))
     fps = V.table_fingerprint(tables)
     digest = V.combined_digest(fps).first()["digest"]
 
@@ -229,11 +229,11 @@ def read_stored_lexicon(spark: SparkSession, store: str, version: str | None = N
                         load_time: dt.datetime | None = None) -> tuple[str, Lexicon, AnnotationTables]:
     """The lexicon and annotation tables that ``lexicon_refresh`` stored for ``version`` (default: the current one)."""
     if version is None:
-        version = spark.read.json(os.path.join(store, "index", "current")).first()["version"]
-    frames = {name: spark.read.parquet(os.path.join(store, "versions", version, name)) for name in TABLES}
+        version = saved(spark, os.path.join(store, "index", "current")).first()["version"]
+    frames = {name: saved(spark, os.path.join(store, "versions", version, name)) for name in TABLES}
     folder = os.path.join(store, "index", version)
     return version, lexicon_from_frames(frames, load_time), AnnotationTables(
-        spark.read.parquet(os.path.join(folder, "analysis_index")), spark.read.parquet(os.path.join(folder, "tag_map")))
+        saved(spark, os.path.join(folder, "analysis_index")), saved(spark, os.path.join(folder, "tag_map")))
 
 
 def annotate_lines(lines: DataFrame, lex: Lexicon, steps: tuple[str, ...] = ("tag",), lang: str = "eng",
@@ -263,7 +263,7 @@ def annotate_lines(lines: DataFrame, lex: Lexicon, steps: tuple[str, ...] = ("ta
 
 def corpus_annotation_job(lines: DataFrame, lex: Lexicon, out_path: str, steps: tuple[str, ...] = ("tag",),
                           lang: str = "eng", tables: AnnotationTables | None = None) -> DataFrame:
-    """Drop redelivered lines, annotate, and write lines per document in order.
+    """Drop redelivered lines, annotate, and write lines per document in order to the new folder ``out_path``.
 
     Output is range-partitioned on (doc_id, line_no, variant), so one very
     large document is spread over several files while every file stays in
@@ -273,13 +273,13 @@ def corpus_annotation_job(lines: DataFrame, lex: Lexicon, out_path: str, steps:
     annotated = annotate_lines(distinct, lex, steps, lang, tables=tables)
     annotated.repartitionByRange("doc_id", "line_no", "variant") \
         .sortWithinPartitions("doc_id", "line_no", "variant") \
-        .write.mode("overwrite").parquet(out_path)
+        .write.parquet(out_path)
     return lines.sparkSession.read.parquet(out_path)
 
 
 def gloss_text_files(spark: SparkSession, path: str, lex: Lexicon, out_path: str, lang: str = "eng",
                      tables: AnnotationTables | None = None) -> DataFrame:
-    """Gloss the text files under ``path`` and write glossed text under ``out_path``, line for line.
+    """Gloss the text files under ``path`` and write glossed text to the new folder ``out_path``, line for line.
 
     Returns the lines read: (file, line_no, line, gloss_eligible). See ``lexiflow.sources.text_files`` for both sides.
     """

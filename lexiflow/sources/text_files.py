@@ -37,11 +37,10 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_text_lines(lines: DataFrame, path: str) -> None:
-    """Write lines (file, line_no, line) as text, a folder ``file=<name>`` for each file.
+    """Write lines (file, line_no, line) as text to the new folder ``path``, a folder ``file=<name>`` for each file.
 
     The parts of a folder follow each other in the order of their names, so a large text is written
     by several tasks and still reads from first to last.
     """
     lines.repartitionByRange("file", "line_no").sortWithinPartitions("file", "line_no") \
-        .select("file", "line").write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .option("lineSep", "\n").partitionBy("file").text(path)
+        .select("file", "line").write.option("lineSep", "\n").partitionBy("file").text(path)

@@ -4,8 +4,8 @@ Documents arrive whole, possibly more than once. The streams de-duplicate on
 ``doc_id`` with Structured Streaming state (one entry per document, far fewer
 than lines), so a redelivered document is dropped however late it comes. That state lies in
 RocksDB on the executors' disks and may outgrow their memory. Sinks
-are checkpointed: a restarted query resumes from its offsets and state, and a
-re-run micro-batch replaces its own output instead of adding to it.
+are checkpointed: a restarted query resumes from its offsets and state, and of a
+re-run micro-batch only the newest output counts.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from lexiflow.plans.jobs import AnnotationTables, annotate_lines, build_annotati
 from lexiflow.plans.reports import known_lemmas
 from lexiflow.session import materialize, session_settings
 from lexiflow.sources.lexicon import Lexicon
+from lexiflow.sources.runs import save, saved_parts
 
 ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -80,11 +81,11 @@ def stream_ingest_lines(spark: SparkSession, docs_path: str, out_path: str, chec
                os.path.join(checkpoint, "lines"))
 
     def lowered(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(arrivals_path, f"batch={batch_id}"))
+        save(batch, os.path.join(arrivals_path, f"batch={batch_id}"))
 
     first = docs.groupBy("doc_id").agg(F.min("arrived_at").alias("arrived_at"))
     run_stream(spark, first.writeStream.foreachBatch(lowered).outputMode("update"), os.path.join(checkpoint, "arrivals"))
-    earliest = spark.read.parquet(arrivals_path).groupBy("doc_id").agg(F.min("arrived_at").alias("arrived_at"))
+    earliest = saved_parts(spark, arrivals_path).groupBy("doc_id").agg(F.min("arrived_at").alias("arrived_at"))
     return spark.read.parquet(lines_path).join(earliest, "doc_id").select("doc_id", "line_no", "line", "arrived_at")
 
 
@@ -95,7 +96,7 @@ def annotate_stream(spark: SparkSession, docs_path: str, lex: Lexicon, out_path:
 
     Each micro-batch of new documents is split into lines and annotated with
     the batch jobs against one pinned lexicon; its output goes to its own
-    ``batch=<id>`` folder with overwrite, so a retried batch replaces itself.
+    ``batch=<id>`` folder, where the newest run counts if a batch is retried.
     The analysis index is read from ``tables``, or built once before the stream starts. Annotated readings are
     kept in ``results`` (by default beside the checkpoint), so a batch annotates only readings that
     none before it had. A new lexicon version needs another folder.
@@ -107,12 +108,11 @@ def annotate_stream(spark: SparkSession, docs_path: str, lex: Lexicon, out_path:
     def process(batch: DataFrame, batch_id: int) -> None:
         lines = CO.lines_of_text(batch.select("doc_id", "text"))
         annotated = annotate_lines(lines, lex, steps, lang, tables=tables, results=results, part=str(batch_id))
-        annotated.repartitionByRange("doc_id", "line_no", "variant") \
-            .sortWithinPartitions("doc_id", "line_no", "variant") \
-            .write.mode("overwrite").parquet(os.path.join(out_path, f"batch={batch_id}"))
+        order = ["doc_id", "line_no", "variant"]
+        save(annotated.repartitionByRange(*order).sortWithinPartitions(*order), os.path.join(out_path, f"batch={batch_id}"))
 
     run_stream(spark, docs.writeStream.foreachBatch(process), checkpoint)
-    return spark.read.parquet(out_path).select("doc_id", "line_no", "variant", "line")
+    return saved_parts(spark, out_path).select("doc_id", "line_no", "variant", "line")
 
 
 def stream_gloss_corpus(spark: SparkSession, docs_path: str, lex: Lexicon, out_path: str, checkpoint: str,
@@ -125,7 +125,7 @@ def stream_gloss_corpus(spark: SparkSession, docs_path: str, lex: Lexicon, out_p
 def new_word_watch(spark: SparkSession, docs_path: str, lex: Lexicon, out_path: str, checkpoint: str) -> DataFrame:
     """Lemmas of arriving documents that the lexicon lacks, with where and when each was first written.
 
-    Every micro-batch writes its own counts to ``batch=<id>`` with overwrite; they are added up when
+    Every micro-batch writes its own counts to ``batch=<id>``; they are added up when
     read, so neither the order of arrival nor a restart changes the result. Returns (lemma,
     first_written, first_doc_id, n_docs, n_readings).
     """
@@ -137,13 +137,12 @@ def new_word_watch(spark: SparkSession, docs_path: str, lex: Lexicon, out_path:
         per_doc = lines.select("doc_id", "written_at", CO.reading_lemma(F.col("line")).alias("lemma")) \
             .filter(F.col("lemma").isNotNull()).groupBy("lemma", "doc_id").agg(
             F.min("written_at").alias("written_at"), F.count(F.lit(1)).alias("n_readings"))
-        per_doc.groupBy("lemma").agg(
+        save(per_doc.groupBy("lemma").agg(
             F.min(F.struct("written_at", "doc_id")).alias("first"), F.count(F.lit(1)).alias("n_docs"),
-            F.sum("n_readings").alias("n_readings")).join(known, "lemma", "left_anti") \
-            .write.mode("overwrite").parquet(os.path.join(out_path, f"batch={batch_id}"))
+            F.sum("n_readings").alias("n_readings")).join(known, "lemma", "left_anti"), os.path.join(out_path, f"batch={batch_id}"))
 
     run_stream(spark, docs.writeStream.foreachBatch(process), checkpoint)
-    return spark.read.parquet(out_path).groupBy("lemma").agg(
+    return saved_parts(spark, out_path).groupBy("lemma").agg(
         F.min("first").alias("first"), F.sum("n_docs").alias("n_docs"), F.sum("n_readings").alias("n_readings")) \
         .select("lemma", F.col("first.written_at").alias("first_written"), F.col("first.doc_id").alias("first_doc_id"),
                 "n_docs", "n_readings")

@@ -7,6 +7,7 @@ import os
 
 from lexiflow.operators.quality import export_diagnostics, validate_export
 from lexiflow.plans.jobs import read_export_records, release_exports
+from lexiflow.sources.runs import latest_run
 
 ENTRY = {"id": "lex_1", "kalaallisut": "illu", "word_class": "t", "english": [], "danish": [],
          "semantic_classes": ["build"], "attrs": {}, "valence": None, "domain": None}
@@ -21,10 +22,14 @@ def test_an_invalid_export_leaves_the_live_one_in_place(spark, tmp_path):
     found = release_exports(records, str(tmp_path)).orderBy("export_id").collect()
     assert [(r.export_id, r.valid, r.live_export_id) for r in found] == [
         (1, False, None), (2, True, 2), (3, False, 2), (20_000, True, 20_000), (30_001, False, 20_000)]
-    held = spark.read.parquet(os.path.join(tmp_path, "held_back"))
+    folder = latest_run(spark, str(tmp_path), "manifest")
+    held = spark.read.parquet(os.path.join(folder, "held_back"))
     assert {r.export_id for r in held.select("export_id").distinct().collect()} == {1, 3, 30_001}
-    manifest = spark.read.json(os.path.join(tmp_path, "manifest")).collect()
+    manifest = spark.read.json(os.path.join(folder, "manifest")).collect()
     assert {(r.export_id, r.dataset, r.n_records) for r in manifest} == {(20_000, name, 1) for name in BODIES}
+    release_exports(records.filter("export_id = 3"), str(tmp_path))
+    assert latest_run(spark, str(tmp_path), "manifest") == folder
+    assert latest_run(spark, str(tmp_path), "held_back") != folder
 
 
 def test_every_invalid_export_has_its_faults(spark):
