@@ -19,6 +19,18 @@ def test_tagged_readings(spark):
     assert tagged(spark, lines * 2) == [expected for _, expected in cases.TAGGING_CASES] * 2
 
 
+def test_labels_on_the_furthest_segment_alone(spark):
+    lines = ['\t"illu" QAR Der/nv Gram/IV V Ind 1Sg', '\t"illu" N Lok Sg']
+    assert tagged(spark, lines, last_only=True) == [
+        ['\t"illu" QAR Der/nv Gram/IV Sem/have V Ind 1Sg'], ['\t"illu" Sem/build N Lok Sg', '\t"illu" Sem/inst Sem/H N Lok Sg']]
+
+
+def test_traced_tags_name_their_lexeme(spark):
+    assert tagged(spark, ['\t"illu" N Lok Sg', '\t"taku" Gram/TV V Ind 1Sg 3SgO'], trace=True) == [
+        ['\t"illu" Sem/build SEM-LEX:1 N Lok Sg', '\t"illu" Sem/inst Sem/H SEM-LEX:2 N Lok Sg'],
+        ['\t"taku" Gram/TV Sem/see SEM-LEX:4 V Ind 1Sg 3SgO']]
+
+
 @pytest.mark.parametrize(("lang", "trace", "more"), sorted({case[2:] for case in cases.GLOSSING_CASES}))
 def test_glossed_readings(spark, lang, trace, more):
     chosen = [case for case in cases.GLOSSING_CASES if case[2:] == (lang, trace, more)]
