@@ -3,11 +3,28 @@
 from __future__ import annotations
 
 from lexiflow.operators import glossing as GL
+from lexiflow.operators import tagging as TG
 
 KEY = "QAR Der/nv V"
 SENSES = 500
 
 
+def test_tagging_matches_keys_before_lexemes(spark):
+    lookup = spark.createDataFrame([(KEY, i, False) for i in range(SENSES)], "key string, lex_id long, plural_only boolean")
+    cands = spark.createDataFrame([(7, 0, 0, 0, KEY), (7, 0, 0, 1, KEY)], "reading_id long, first int, last int, rank int, key string")
+    matched = TG.matched_keys(cands, lookup)
+    assert [(r.reading_id, r.probe, r.stops) for r in matched.collect()] == [(7, 0, True)]
+    assert TG.match_senses(matched, lookup).select("lex_id").distinct().count() == SENSES
+
+
+def test_a_plural_only_lexeme_lets_the_walk_go_on(spark):
+    lookup = spark.createDataFrame([('"a" N', 1, False), ('"a" N', 2, True), ('"b" N', 3, False)], "key string, lex_id long, plural_only boolean")
+    cands = spark.createDataFrame([(7, 0, 0, 0, '"a" N'), (7, 0, 0, 1, '"b" N'), (7, 0, 0, 2, '"a" N')],
+                                  "reading_id long, first int, last int, rank int, key string")
+    found = TG.match_senses(TG.matched_keys(cands, lookup), lookup).orderBy("probe", "lex_id").collect()
+    assert [(r.probe, r.lex_id, r.stops) for r in found] == [(0, 1, False), (0, 2, False), (2, 3, True)]
+
+
 def test_glossing_matches_keys_before_lexemes(spark):
     lookup = spark.createDataFrame([(KEY, i) for i in range(SENSES)], "key string, lex_id long")
     cands = spark.createDataFrame([(7, 0, 0, 2, "UNK", "UNK", "", 0, KEY)],
