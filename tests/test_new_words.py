@@ -6,7 +6,7 @@ import datetime as dt
 
 import fixture_lexicon as cases
 from lexiflow.plans.changes import release_changes
-from lexiflow.plans.spelling import spelling_suggestions
+from lexiflow.plans.spelling import sharing_a_form, spelling_suggestions
 from lexiflow.streaming.documents import new_word_watch
 
 LEMMAS = ["illu", "ilu", "iillu", "qimmeq", "qimeq", "qimmit", "", "a", "sinippoq", "sinnipoq", "Illu", "ånd", "and",
@@ -38,6 +38,27 @@ def test_spelling_suggestions_equal_brute_force(spark):
     assert len(found) == len(expected)
 
 
+def test_spelling_suggestions_for_words_of_any_length(spark):
+    """Known words of 20 to 28 letters, each with two edits at the start, the middle and the end."""
+    known = [("abcdefghijklmnopqrstuvwxyzåø" * 2)[size % 5:][:size] for size in range(20, 29)]
+    lemmas = [new for word in known for new in ("ZZ" + word, word[2:], word[:9] + "Z" + word[10:-1], word[:-2] + "ZZ")]
+    lines = cases.lines_frame(spark, [f'\t"{lemma}" N Abs Sg' for lemma in lemmas])
+    index = spark.createDataFrame([(f'"{word}" N Abs Sg', i, "stem") for i, word in enumerate(known)],
+                                  "key string, lex_id long, origin string")
+    expected = {lemma: min((edits(lemma, word), word) for word in known) for lemma in set(lemmas) - set(known)}
+    found = {r.lemma: (r.distance, r.suggestion) for r in spelling_suggestions(lines, index).collect()}
+    assert found == expected
+
+
+def test_spelling_suggestions_compare_few_words(spark):
+    """Words that share a syllable are not compared for that alone."""
+    syllables = [a + b for a in "kmnpqst" for b in "aiu"]
+    known = [f"{a}{b}llu{c}{d}" for a in syllables for b in syllables for c in syllables[:3] for d in syllables[:3]]
+    shared = spark.createDataFrame([("rrrrlluffff", 1)], "lemma string, n_readings long")
+    suggestions = spark.createDataFrame([(word, 0) for word in known], "suggestion string, _uses long")
+    assert sharing_a_form(shared, suggestions).count() == 0
+
+
 def test_release_changes(spark):
     bodies = [
         (1, '{"id": "a", "x": 1, "y": [1, 2], "z": null}'), (1, '{"id": "b"}'), (1, '{"id": ""}'), (1, "[1]"),
