@@ -91,7 +91,8 @@ def gloss_candidates(spans: DataFrame, tag_map: DataFrame, config=C.DEFAULT_CONF
     inner = cg.bind(cg.tokens(F.col("base")), lambda toks: F.slice(toks, 2, F.greatest(F.size(toks) - 2, F.lit(0))))
     dropped = F.when(F.col("base").contains(" Prefix/"), F.get(F.filter(inner, lambda t: t.isin(*C.DROPPABLE_PREFIXES)), F.lit(0)))
     with_cands = with_cands.withColumn("prefix", F.coalesce(dropped, F.lit("")))
-    return CO.ranked_keys(with_cands, *SPAN, "n", *extra, "s1", "s2", "prefix")
+    near = [c for c in spans.columns if c == "near"]
+    return CO.ranked_keys(with_cands, *SPAN, "n", *extra, *near, "s1", "s2", "prefix")
 
 
 def number_forms(key: Column) -> Column:
@@ -115,21 +116,25 @@ def relaxed_keys(cands: DataFrame, lookup: DataFrame) -> list[DataFrame]:
     Level 0 is the key itself, level 1 an unquoted key without Gram/HV, Gram/IV and Gram/TV, level 2 that
     without the droppable prefix, and level 3 that with an inner N read as Pron, in all ``number_forms`` (``sub``
     orders them). A level that leaves a key as it was has no probe for it. Level 3 has many probes and comes by itself. It keeps
-    the first token and names a Pron, so it is left out where no such key of ``lookup`` opens with that token.
+    the first token and names a Pron, so it is left out where no such key of ``lookup`` opens with that token. Candidates
+    with ``near`` are only probed where that allows a hit.
     """
     own = [*SPAN, "s1", "s2", "prefix", "rank"]
+    near = [c for c in cands.columns if c == "near"]
     key = F.col("key")
     keyed = cands.withColumn("_k1", F.when(key.startswith('"'), key).otherwise(F.regexp_replace(key, TRANSITIVITY_TAG, " ")))
     keyed = keyed.withColumn("_k2", F.when(F.col("prefix") == "", F.col("_k1")).otherwise(
         F.replace("_k1", F.concat(F.lit(" "), "prefix", F.lit(" ")), F.lit(" "))))
     levels = F.array(*[F.when(test, F.struct(F.lit(level).alias("level"), F.col(name).alias("key")))
                        for level, (name, test) in enumerate((("key", F.lit(True)), ("_k1", F.col("_k1") != key), ("_k2", F.col("_k2") != F.col("_k1"))))])
-    plain = keyed.select(*own, F.explode(levels).alias("p")).filter("p is not null").select(*own, "p.level", F.lit(0).alias("sub"), "p.key")
+    plain = keyed.select(*own, *near, F.explode(levels).alias("p")).filter("p is not null") \
+        .select(*own, *near, "p.level", F.lit(0).alias("sub"), "p.key")
     noun = F.col("_k2").contains(" N ") & ~F.col("_k2").contains(" Pron ")
     pronouns = materialize(lookup.filter(key.contains(" Pron ")).select(F.substring_index("key", " ", 1).alias("_head")).distinct())
     read = lookup_join(keyed.filter(noun).withColumn("_head", F.substring_index("_k2", " ", 1)), pronouns, "_head", "left_semi")
     forms = number_forms(F.replace("_k2", F.lit(" N "), F.lit(" Pron ")))
-    return [plain, read.select(*own, F.lit(3).alias("level"), F.posexplode(forms).alias("sub", "key"))]
+    read = read.select(*own, *near, F.lit(3).alias("level"), F.posexplode(forms).alias("sub", "key"))
+    return [probes.filter(CO.may_be_known(probes, key)).drop("near") for probes in (plain, read)]
 
 
 def matched_keys(cands: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -141,7 +146,7 @@ def matched_keys(cands: DataFrame, lookup: DataFrame) -> DataFrame:
     candidate = [*SPAN, "rank"]
     keys = materialize(lookup.select("key").distinct())
     found = None
-    for probes in relaxed_keys(materialize(cands), lookup):
+    for probes in map(materialize, relaxed_keys(cands, lookup)):
         if found is not None:
             probes = lookup_join(probes, found.select(*candidate), candidate, "left_anti")
         hits = lookup_join(probes, keys, "key", "left_semi").groupBy(*candidate).agg(
