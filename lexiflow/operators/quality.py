@@ -22,6 +22,12 @@ from lexiflow.sources.lexicon import Lexicon
 REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 REQUIRED_DATASETS = ("lexicon", "word_classes", "semantic_classes", "valence_frames", "domains")
 CATALOG_KEYS = {"word_classes": "code", "semantic_classes": "code", "valence_frames": "id", "domains": "id"}
+# Catalogue -> the field that entries refer to, and the fault of naming an unknown value of it.
+REFERENCES = {
+    "word_classes": ("code", "unknown_word_class"), "valence_frames": ("code", "unknown_valence"),
+    "semantic_classes": ("code", "unknown_semantic_class"), "domains": ("id", "unknown_domain"),
+}
+REFERENCE_RULES = tuple(rule for _, rule in REFERENCES.values())
 
 
 # ---------------------------------------------------------------------------
@@ -65,6 +71,11 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
+def stored_object() -> Column:
+    """Whether a parsed record is an object, by its stored ``kind``; finding the type anew reads the whole value."""
+    return F.coalesce(F.col("kind").startswith("OBJECT"), F.lit(False))
+
+
 def is_array(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
 
@@ -104,15 +115,10 @@ def check_entries(records: DataFrame) -> DataFrame:
     no_entries = exports.join(entries.select("export_id").distinct(), "export_id", "left_anti").select(
         "export_id", F.lit(None).cast("long").alias("rec_id"), F.lit("no_entries").alias("rule"),
         F.lit(None).cast("string").alias("entry_id"))
-    v = F.col("v")
-    obj = entries.withColumn("_obj", is_object(v)).withColumn("_id", field(v, "id"))
-    not_object = obj.filter(~F.col("_obj")).select(
-        "export_id", "rec_id", F.lit("not_object").alias("rule"), F.lit(None).cast("string").alias("entry_id"))
-    with_id = obj.filter(F.col("_obj")).withColumn("entry_id", json_text(F.col("_id")))
-    missing_id = with_id.filter(is_falsy(F.col("_id"))).select(
-        "export_id", "rec_id", F.lit("missing_id").alias("rule"), "entry_id")
-    valid = with_id.filter(~is_falsy(F.col("_id")))
-    dup = _first_per_key(valid.select("export_id", "rec_id", "entry_id"), ["export_id", "entry_id"]) \
+    v, entry_id = F.col("v"), field(F.col("v"), "id")
+    keyed = entries.withColumn("_obj", stored_object()).withColumn("entry_id", F.when(F.col("_obj"), json_text(entry_id)))
+    dup = _first_per_key(keyed.filter(F.col("_obj") & ~is_falsy(entry_id)).select("export_id", "rec_id", "entry_id"),
+                         ["export_id", "entry_id"]) \
         .filter("is_repeat").select("export_id", "rec_id", F.lit("duplicate_id").alias("rule"), "entry_id")
     checks = [
         ("missing_headword", is_falsy(field(v, "kalaallisut"))),
@@ -124,10 +130,10 @@ def check_entries(records: DataFrame) -> DataFrame:
         ("domain_not_object", field(v, "domain").isNotNull() & ~F.is_variant_null(field(v, "domain"))
          & ~is_object(field(v, "domain"))),
     ]
-    rules = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda r: r.isNotNull())
-    fields = valid.select("export_id", "rec_id", "entry_id", F.explode(rules).alias("rule")) \
-        .select("export_id", "rec_id", "rule", "entry_id")
-    return no_entries.unionByName(not_object).unionByName(missing_id).unionByName(dup).unionByName(fields)
+    rules = F.when(~F.col("_obj"), F.array(F.lit("not_object"))).when(is_falsy(entry_id), F.array(F.lit("missing_id"))) \
+        .otherwise(F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda r: r.isNotNull()))
+    faulty = keyed.select("export_id", "rec_id", F.explode(rules).alias("rule"), "entry_id")
+    return no_entries.unionByName(dup).unionByName(faulty)
 
 
 def check_catalog_keys(records: DataFrame) -> DataFrame:
@@ -135,7 +141,7 @@ def check_catalog_keys(records: DataFrame) -> DataFrame:
     parsed = parse_once(records).filter(F.col("dataset").isin(list(CATALOG_KEYS)))
     key = F.coalesce(*[F.when(F.col("dataset") == ds, field(F.col("v"), k)) for ds, k in CATALOG_KEYS.items()])
     keyed = parsed.withColumn("_key", key)
-    bad = ~is_object(F.col("v")) | is_falsy(F.col("_key"))
+    bad = ~stored_object() | is_falsy(F.col("_key"))
     missing = keyed.filter(bad).select("export_id", "dataset", "rec_id", F.lit("missing_key").alias("rule"),
                                        F.lit(None).cast("string").alias("key_value"))
     good = keyed.filter(~bad).select("export_id", "dataset", "rec_id", json_text(F.col("_key")).alias("key_value"))
@@ -145,39 +151,37 @@ def check_catalog_keys(records: DataFrame) -> DataFrame:
 
 
 def check_references(records: DataFrame) -> DataFrame:
-    """Entries naming unknown catalogue values: (export_id, rec_id, entry_id, rule, value)."""
-    parsed = parse_once(records).filter(is_object(F.col("v")))
-    v = F.col("v")
-
-    def known(dataset, name):
-        return parsed.filter((F.col("dataset") == dataset) & field(v, name).isNotNull()) \
-            .select("export_id", F.to_json(field(v, name)).alias("value")).distinct()
-
-    entries = parsed.filter(F.col("dataset") == "lexicon").select(
-        "export_id", "rec_id", F.coalesce(json_text(field(v, "id")), F.lit("?")).alias("entry_id"), "v")
-    null_text = F.lit("null")
-    wc = entries.select("export_id", "rec_id", "entry_id", F.lit("unknown_word_class").alias("rule"),
-                        F.coalesce(json_text(field(v, "word_class")), null_text).alias("value")) \
-        .join(known("word_classes", "code"), ["export_id", "value"], "left_anti")
-    val_field = field(v, "valence")
-    val = entries.filter(val_field.isNotNull() & ~F.is_variant_null(val_field)).select(
-        "export_id", "rec_id", "entry_id", F.lit("unknown_valence").alias("rule"),
-        F.to_json(val_field).alias("value")) \
-        .join(known("valence_frames", "code"), ["export_id", "value"], "left_anti")
-    sems = entries.filter(is_array(field(v, "semantic_classes"))).select(
-        "export_id", "rec_id", "entry_id", F.lit("unknown_semantic_class").alias("rule"),
-        F.explode(F.try_variant_get(v, "$.semantic_classes", "array<variant>")).alias("_e")) \
-        .select("export_id", "rec_id", "entry_id", "rule", F.to_json("_e").alias("value")) \
-        .join(known("semantic_classes", "code"), ["export_id", "value"], "left_anti")
-    dom = entries.filter(is_object(field(v, "domain"))).select(
-        "export_id", "rec_id", "entry_id", F.lit("unknown_domain").alias("rule"),
-        F.coalesce(json_text(F.try_variant_get(v, "$.domain.id", "variant")), null_text).alias("value")) \
-        .join(known("domains", "id"), ["export_id", "value"], "left_anti")
-    cols = ["export_id", "rec_id", "entry_id", "rule", "value"]
-    return wc.select(cols).unionByName(val.select(cols)).unionByName(sems.select(cols)).unionByName(dom.select(cols))
-
-
-REFERENCE_RULES = ("unknown_word_class", "unknown_valence", "unknown_semantic_class", "unknown_domain")
+    """Entries naming unknown catalogue values: (export_id, rec_id, entry_id, rule, value).
+
+    All references stand in one long table, as do all known values, so records are read once for each.
+    """
+    parsed = parse_once(records).filter(stored_object())
+    v, dataset = F.col("v"), F.col("dataset")
+    known = materialize(parsed.select(
+        "export_id", F.coalesce(*[F.when(dataset == ds, F.lit(rule)) for ds, (_, rule) in REFERENCES.items()]).alias("rule"),
+        F.coalesce(*[F.when(dataset == ds, json_text(field(v, name))) for ds, (name, _) in REFERENCES.items()]).alias("value"))
+        .filter(F.col("value").isNotNull()).distinct())
+
+    def named(rule, value):
+        return F.struct(F.lit(rule).alias("rule"), value.alias("value"))
+
+    null_text, valence = F.lit("null"), field(v, "valence")
+    references = F.array(
+        F.array(named("unknown_word_class", F.coalesce(json_text(field(v, "word_class")), null_text))),
+        F.when(valence.isNotNull() & ~F.is_variant_null(valence), F.array(named("unknown_valence", F.to_json(valence)))),
+        F.when(is_array(field(v, "semantic_classes")), F.transform(
+            F.try_variant_get(v, "$.semantic_classes", "array<variant>"),
+            lambda e: named("unknown_semantic_class", F.to_json(e)))),
+        F.when(is_object(field(v, "domain")), F.array(named(
+            "unknown_domain", F.coalesce(json_text(F.try_variant_get(v, "$.domain.id", "variant")), null_text)))))
+    used = parsed.filter(dataset == "lexicon").select(
+        "export_id", "rec_id", F.coalesce(json_text(field(v, "id")), F.lit("?")).alias("entry_id"),
+        F.explode(F.flatten(F.filter(references, lambda r: r.isNotNull()))).alias("r")) \
+        .select("export_id", "rec_id", "entry_id", "r.*")
+    return used.join(checked_broadcast(known), ["export_id", "rule", "value"], "left_anti") \
+        .select("export_id", "rec_id", "entry_id", "rule", "value")
+
+
 MISSING_DATASET = "missing_dataset"
 
 
@@ -202,7 +206,7 @@ def export_diagnostics(records: DataFrame) -> DataFrame:
     keys = check_catalog_keys(records).select("export_id", "dataset", "rule", F.col("rec_id").cast("string").alias("key"),
                                               F.col("key_value").alias("detail"))
     structural = materialize(missing.unionByName(entries).unionByName(keys))
-    sound = records.join(structural.select("export_id").distinct(), "export_id", "left_anti")
+    sound = records.join(checked_broadcast(structural.select("export_id").distinct()), "export_id", "left_anti")
     references = check_references(sound).select("export_id", F.lit("lexicon").alias("dataset"), "rule",
                                                 F.col("entry_id").alias("key"), F.col("value").alias("detail"))
     return structural.unionByName(references)

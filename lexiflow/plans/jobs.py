@@ -72,17 +72,17 @@ def dictionary_export(lex: Lexicon, path: str, meta: PB.ExportMeta, compress: bo
     """
     spark = lex.lexemes.sparkSession
     path = new_run(spark, path)
-    datasets = {name: materialize(df) for name, df in PB.export_datasets(lex).items()}
-    counts = {}
-    for name in PB.DATASETS:
-        PB.write_json_dataset(datasets[name], os.path.join(path, name), compress)
-        counts[name] = spark.read.text(os.path.join(path, name)).count()
+    datasets = {name: PB.write_json_dataset(df, os.path.join(path, name), compress)
+                for name, df in PB.export_datasets(lex).items()}
     shards = PB.shard_by_initial(datasets["lexicon"], os.path.join(path, "by-letter"), meta)
     shard_counts = shards.groupBy("shard").agg(F.count(F.lit(1)).alias("n_records"))
     records = Q.parse_once(read_export_records(spark, path, 1, meta))
     diagnostics = materialize(Q.export_diagnostics(records))
     verdict = Q.validate_export(records, diagnostics).first()
     valid = bool(verdict["valid"]) if verdict is not None else False
+    # the verdict has counted the records that were read back
+    counts = {name: verdict["n_entries" if name == "lexicon" else f"n_{name}"] if verdict is not None else 0
+              for name in PB.DATASETS}
     diagnostics.write.parquet(os.path.join(path, "_diagnostics"))
     if valid:
         PB.write_manifest(spark, path, counts, meta)
