Give words of the concordance their lemmas before their context

Symptom: concordance wrote 811 MB of shuffle data for 48 MB of corpus lines.
Evidence: The word forms around each word, ten times as long as the word itself, were moved once to be joined to its lemmas and again to their place in the sorted files. Whole lines were read and moved twice, once to number the words and once to count them by block.
Fix: Words are joined to their lemmas first, so the context is moved only to its place in the files. Only forms and lemmas are moved in place of lines, once, and block totals come from the numbered words. Documents longer than 10,000 lines look up the totals of their earlier blocks; that table has a row for each further block and is broadcast only if it takes at most 32 MB as measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1440 -> 1110 s, shuffle 8.80 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.25 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 310 -> 268 MB; at 6 GB of input CPU 7674 -> 5275 s, shuffle 53.96 -> 35.48 GB, spill 0.00 -> 0.00 GB, read 16.50 -> 13.56 GB, longest task 25 -> 31 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 1376 -> 966 s, shuffle 8.80 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.25 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 310 -> 268 MB.

@@ -21,24 +21,33 @@ OBJECT_ENDING = r"^[0-9]?(Sg|Pl|Du)O$"
 VALENCE_CHANGES = ("Gram/HV", "Gram/Refl")
 
 
-def concordance(lines: DataFrame, path: str, width: int = 5) -> DataFrame:
-    """Every use of every lemma with up to ``width`` word forms on either side, written to the new folder ``path``.
+def uses_in_context(lines: DataFrame, width: int) -> DataFrame:
+    """Every use of every lemma: (lemma, doc_id, line_no, before, form, after).
 
-    Returns (lemma, doc_id, line_no, before, form, after), read back. The files are sorted by lemma, and each covers
-    a range of its own, so a filter on ``lemma`` reads that lemma's part alone. Documents are handled in blocks of words; those next
-    to an edge go to both blocks, so a word there has its whole context.
+    Documents are handled in blocks of words; those next to an edge go to both blocks, so a word there has its whole
+    context. Words get their lemmas first, since their context takes many times the room and is better not moved for a join.
     """
     words, lemmas = words_and_lemmas(lines)
+    of_word = lemmas.groupBy("doc_id", "word_no").agg(F.collect_list("lemma").alias("lemmas"))
     size = max(BLOCK_WORDS, width)
     block, place = F.floor(F.col("word_no") / size), F.pmod("word_no", F.lit(size))
     blocks = F.array(block, F.when(place < width, block - 1), F.when(place >= size - width, block + 1))
     near = Window.partitionBy("doc_id", "_block").orderBy("word_no")
-    placed = words.withColumn("_block", F.explode(F.filter(blocks, lambda b: b.isNotNull()))) \
+    placed = words.join(of_word, ["doc_id", "word_no"], "left") \
+        .withColumn("_block", F.explode(F.filter(blocks, lambda b: b.isNotNull()))) \
         .withColumn("before", F.collect_list("form").over(near.rowsBetween(-width, -1))) \
         .withColumn("after", F.collect_list("form").over(near.rowsBetween(1, width))).filter(F.col("_block") == block)
+    return placed.select(F.explode("lemmas").alias("lemma"), "doc_id", "line_no", "before", "form", "after")
+
+
+def concordance(lines: DataFrame, path: str, width: int = 5) -> DataFrame:
+    """Every use of every lemma with up to ``width`` word forms on either side, written to the new folder ``path``.
+
+    Returns (lemma, doc_id, line_no, before, form, after), read back. The files are sorted by lemma, and each covers
+    a range of its own, so a filter on ``lemma`` reads that lemma's part alone.
+    """
     order = ["lemma", "doc_id", "line_no"]
-    placed.join(lemmas, ["doc_id", "word_no"]).select(*order, "before", "form", "after") \
-        .repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    uses_in_context(lines, width).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
     return lines.sparkSession.read.parquet(path)
 
 

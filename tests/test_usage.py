@@ -23,6 +23,14 @@ def test_concordance_across_block_edges(spark, tmp_path, monkeypatch):
     assert all(last < first for (_, last), (first, _) in zip(ordered, ordered[1:]))
 
 
+def test_context_is_not_moved_for_a_join(spark):
+    lines = cases.lines_frame(spark, ['"<a>"', '\t"x" N Abs Sg', '\t"y" N Abs Sg', '"<b>"'])
+    uses = usage.uses_in_context(lines, 3)
+    assert sorted(map(tuple, uses.collect())) == [("x", 1, 0, [], "a", ["b"]), ("y", 1, 0, [], "a", ["b"])]
+    plan = uses._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and plan.rindex("Window") < plan.index("Join")
+
+
 def test_derived_words_ignore_valence_and_noise(spark):
     lines = cases.lines_frame(spark, [
         '\t"illu" QAR Der/nv Gram/IV V Ind 1Sg', '\t"illu"  Sem/build QAR  Der/nv V Ind 3Sg', '\t"illu" N Abs Sg',
