Look up domains before counting words in document_subjects

Symptom: document_subjects wrote 296 MB of shuffle data for 76 MB of input.
Evidence: Words were counted by document and set of lemmas, most of which lead to no domain. Each set was then moved again for every lemma in it, to find its domains.
Fix: Lemmas are gathered by word once and meet their domains there, so words without a domain go early and the others are counted by set of domains. The table of lemmas and domains is broadcast only if it takes at most 32 MB as measured; a larger one is merged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1177 -> 787 s, shuffle 5.21 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.61 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 310 -> 268 MB; at 6 GB of input CPU 5122 -> 3479 s, shuffle 32.81 -> 17.72 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 3.66 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 739 -> 403 MB; with hot keys, at 1 GB of input CPU 1110 -> 861 s, shuffle 5.21 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.61 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 310 -> 268 MB.

@@ -112,17 +112,16 @@ def document_subjects(lines: DataFrame, lex: Lexicon) -> DataFrame:
     """Subject domains of each document: (doc_id, domain_id, n_words, doc_words, lift).
 
     A word has the domains of all published entries of its lemmas. ``lift`` compares their share in the document
-    with that in the whole corpus. Words are first counted by document and set of lemmas, so the lexicon is looked up once for each set.
+    with that in the whole corpus. Domains are looked up first, so words without any go early, and the others
+    are counted by document and set of domains.
     """
     _, lemmas = words_and_lemmas(lines)
-    sets = lemmas.groupBy("doc_id", "word_no").agg(F.array_sort(F.collect_set("lemma")).alias("lemmas"))
-    counts = materialize(sets.groupBy("doc_id", "lemmas").agg(F.count(F.lit(1)).alias("n")))
     domains = LX.attach_domain(LX.published_lexemes(lex).select("lex_id", "lex_register"), lex.domains) \
         .filter(F.col("domain").isNotNull()).select("lex_id", F.col("domain.id").alias("domain_id"))
     of_lemma = known_lemmas(LX.analysis_index(lex.lexemes)).join(domains, "lex_id").select("lemma", "domain_id").distinct()
-    of_set = counts.select("lemmas").distinct().select("lemmas", F.explode("lemmas").alias("lemma")).join(of_lemma, "lemma") \
-        .groupBy("lemmas").agg(F.collect_set("domain_id").alias("domains"))
-    found = materialize(lookup_join(counts, materialize(of_set), "lemmas"))
+    of_word = lookup_join(lemmas, materialize(of_lemma), "lemma").groupBy("doc_id", "word_no") \
+        .agg(F.array_sort(F.collect_set("domain_id")).alias("domains"))
+    found = materialize(of_word.groupBy("doc_id", "domains").agg(F.count(F.lit(1)).alias("n")))
     in_doc = found.groupBy("doc_id").agg(F.sum("n").alias("doc_words"))
     per_domain = found.select("doc_id", "n", F.explode("domains").alias("domain_id")).groupBy("doc_id", "domain_id").agg(F.sum("n").alias("n_words"))
     share = found.select("n", F.explode("domains").alias("domain_id")).groupBy("domain_id").agg(

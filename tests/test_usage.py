@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 import fixture_lexicon as cases
@@ -57,3 +59,16 @@ def test_subjects_of_documents(spark):
     word, other = ['"<illu>"', '\t"illu" N Abs Sg', '\t"taku" V Ind 3Sg'], ['"<taku>"', '\t"taku" V Ind 3Sg']
     lines = cases.lines_frame(spark, word * 2 + other).unionByName(cases.lines_frame(spark, other, 2))
     assert [tuple(r) for r in usage.document_subjects(lines, lex).collect()] == [(1, "dom_12", 2, 2, 1.0)]
+
+
+def test_a_word_counts_once_for_each_domain_of_its_lemmas(spark):
+    lex = cases.fixture_lexicon(spark)
+    register = F.when(F.col("lex_id") == 4, "0012").when(F.col("lex_id") == 5, "12").when(F.col("lex_id") == 7, "7").otherwise(F.col("lex_register"))
+    lex = replace(lex, lexemes=lex.lexemes.withColumn("lex_register", register),
+                  attrs=lex.attrs.limit(0), domains=lex.domains.unionByName(spark.createDataFrame([(7, "sea", "Sea", None, None)], lex.domains.schema)))
+    illu, qarlik, pisug, taku = '\t"illu" N Abs Sg', '\t"qarlik" N Abs Pl', '\t"pisug" V Ind 3Sg', '\t"taku" V Ind 3Sg'
+    lines = cases.lines_frame(spark, ['"<a>"', illu, illu, pisug, qarlik, '"<b>"', taku, '"<c>"', qarlik]).unionByName(
+        cases.lines_frame(spark, ['"<a>"', illu, '"<b>"', None], 2))
+    found = usage.document_subjects(lines.unionByName(lines), lex).collect()
+    assert sorted((r.doc_id, r.domain_id, r.n_words, r.doc_words, round(r.lift, 6)) for r in found) == [
+        (1, "dom_12", 1, 2, 0.75), (1, "dom_7", 2, 2, 1.5), (2, "dom_12", 1, 1, 1.5)]
